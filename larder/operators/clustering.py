@@ -64,6 +64,24 @@ def kmeans_cost(df: DataFrame, centres: list[list[float]], features_col: str = "
     return df.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).alias("points"))
 
 
+def nearest_centre_of_array(features: Column, centres: list[list[float]]) -> Column:
+    """Index of the nearest centre for an array column, centres given as one
+    array literal.
+
+    Same distances and tie rule as ``nearest_centre``, but the centres are a
+    single literal passed by reference rather than inlined numbers, so
+    iterating with new centres reuses the compiled code.
+    """
+    table = F.lit([[float(v) for v in c] for c in centres])
+    dists = F.transform(
+        table,
+        lambda c: F.aggregate(
+            F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t
+        ),
+    )
+    return F.array_position(dists, F.array_min(dists)) - 1
+
+
 def lloyd_kmeans(
     df: DataFrame,
     init_centres: list[list[float]],
@@ -73,27 +91,26 @@ def lloyd_kmeans(
 ) -> tuple[list[list[float]], list[int], int]:
     """k-means from fixed starting centres (Lloyd's iterations).
 
-    Each iteration assigns every point to its nearest centre and moves each
-    centre to the mean of its points in one aggregation; a centre without
-    points stays put.  Stops after the iteration in which no centre moved
-    more than ``tol`` (Euclidean), or after ``max_iter`` iterations.  Returns
-    the final centres, the number of points nearest to each, and the number
-    of iterations run.  The points are persisted for the iterations.
+    Each iteration assigns every point to its nearest centre (exact ties to
+    the lowest index) and moves each centre to the mean of its points in one
+    aggregation, with partial sums combined per task; only k rows of means
+    reach the driver.  A centre without points stays put.  Stops after the
+    iteration in which no centre moved more than ``tol`` (Euclidean), or
+    after ``max_iter`` iterations.  Returns the final centres, the number of
+    points nearest to each, and the number of iterations run.  The points
+    are persisted for the iterations.
     """
     dims = len(init_centres[0])
-    xs = _elements(features_col, dims)
-    points = df.select(*[x.alias(f"x{j}") for j, x in enumerate(xs)]).persist(StorageLevel.MEMORY_AND_DISK)
-    cols = [F.col(f"x{j}") for j in range(dims)]
+    points = df.select(F.col(f"`{features_col}`").alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    x = F.col("x")
     centres = [list(map(float, c)) for c in init_centres]
     iterations = 0
     try:
         for _ in range(max_iter):
             iterations += 1
-            index, _ = nearest_centre(cols, centres)
             stats = (
-                points.select(index.alias("c"), *cols)
-                .groupBy("c")
-                .agg(*[F.avg(f"x{j}").alias(f"m{j}") for j in range(dims)])
+                points.groupBy(nearest_centre_of_array(x, centres).alias("c"))
+                .agg(*[F.avg(x[j]).alias(f"m{j}") for j in range(dims)])
                 .collect()
             )
             moved = list(centres)
@@ -103,8 +120,7 @@ def lloyd_kmeans(
             centres = moved
             if shift <= tol:
                 break
-        index, _ = nearest_centre(cols, centres)
-        counts = dict(points.groupBy(index.alias("c")).count().collect())
+        counts = dict(points.groupBy(nearest_centre_of_array(x, centres).alias("c")).count().collect())
     finally:
         points.unpersist()
     return centres, [int(counts.get(i, 0)) for i in range(len(centres))], iterations
