@@ -26,7 +26,7 @@ def head_rows(
     row_col: str = ROW_COLUMN,
     position_col: str = "row_position",
 ) -> DataFrame:
-    """The first ``n`` rows in stored order (file name, then row in file).
+    """The first ``n`` rows in stored order (file path, then row in file).
 
     ``df`` carries each row's file and in-file index (see
     ``catalog.load_with_position``).  Rows per file are counted, a running

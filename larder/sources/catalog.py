@@ -19,7 +19,7 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_with_position(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table with each row's stored position.
 
-    ``_file`` is the data file's name and ``_row`` the row's index inside it,
+    ``_file`` is the data file's path and ``_row`` the row's index inside it,
     both taken from the Parquet reader's metadata.  They identify each copy of
     a repeated row and do not depend on how the scan is split into tasks.
     """
@@ -31,6 +31,6 @@ def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row`` to a DataFrame that is a plain file scan."""
     return df.select(
         "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias(FILE_COLUMN),
+        F.col("_metadata.file_path").alias(FILE_COLUMN),
         F.col("_metadata.row_index").alias(ROW_COLUMN),
     )
