@@ -31,6 +31,21 @@ def _elements(features_col: str, dims: int) -> list[Column]:
     return [F.col(f"`{features_col}`")[j] for j in range(dims)]
 
 
+def _unpacked(df: DataFrame, features_col: str, dims: int, keep: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``keep`` columns plus the array's elements as columns ``_x0 ...``.
+
+    Distance and silhouette formulas use every element many times.  Reading
+    them from columns of their own keeps the optimizer from inlining the
+    expression that built the array at each use, which would grow the
+    generated code past the JVM's method size limit.
+    """
+    unpacked = df.select(
+        *[F.col(f"`{k}`") for k in keep],
+        *[x.alias(f"_x{j}") for j, x in enumerate(_elements(features_col, dims))],
+    )
+    return unpacked, [F.col(f"_x{j}") for j in range(dims)]
+
+
 def squared_distance(xs: list[Column], centre: list[float]) -> Column:
     """Squared Euclidean distance from the point ``xs`` to a fixed centre."""
     terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, centre)]
@@ -49,19 +64,36 @@ def nearest_centre(xs: list[Column], centres: list[list[float]]) -> tuple[Column
     return index, best
 
 
+def _distance_columns(xs: list[Column], centres: list[list[float]]) -> list[Column]:
+    return [squared_distance(xs, c).alias(f"_d{i}") for i, c in enumerate(centres)]
+
+
+def nearest_centre_from_distances(k: int) -> tuple[Column, Column]:
+    """Nearest index (lowest on ties) and distance from columns ``_d0 ...``."""
+    dists = [F.col(f"_d{i}") for i in range(k)]
+    if k == 1:
+        return F.lit(0), dists[0]
+    best = F.least(*dists)
+    return F.coalesce(*[F.when(d == best, F.lit(i)) for i, d in enumerate(dists)]), best
+
+
 def assign_nearest_centre(
     df: DataFrame, centres: list[list[float]], features_col: str = "scaled_features", keep: list[str] = ("code",), out: str = "prediction"
 ) -> DataFrame:
     """``keep`` columns plus ``out`` (bigint), the nearest centre's index."""
-    index, _ = nearest_centre(_elements(features_col, len(centres[0])), centres)
-    return df.select(*[F.col(f"`{k}`") for k in keep], index.cast("bigint").alias(out))
+    points, xs = _unpacked(df, features_col, len(centres[0]), list(keep))
+    dists = points.select(*[F.col(f"`{k}`") for k in keep], *_distance_columns(xs, centres))
+    index, _ = nearest_centre_from_distances(len(centres))
+    return dists.select(*[F.col(f"`{k}`") for k in keep], index.cast("bigint").alias(out))
 
 
 def kmeans_cost(df: DataFrame, centres: list[list[float]], features_col: str = "scaled_features") -> DataFrame:
     """One row: ``cost``, the summed squared distance to the nearest centre,
     and ``points``, the number of rows."""
-    _, best = nearest_centre(_elements(features_col, len(centres[0])), centres)
-    return df.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).alias("points"))
+    points, xs = _unpacked(df, features_col, len(centres[0]), [])
+    dists = points.select(*_distance_columns(xs, centres))
+    _, best = nearest_centre_from_distances(len(centres))
+    return dists.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).alias("points"))
 
 
 def nearest_centre_of_array(features: Column, centres: list[list[float]]) -> Column:
@@ -126,13 +158,12 @@ def lloyd_kmeans(
     return centres, [int(counts.get(i, 0)) for i in range(len(centres))], iterations
 
 
-def _cluster_stats(df: DataFrame, features_col: str, label_col: str, dims: int) -> list:
-    xs = _elements(features_col, dims)
+def _cluster_stats(points: DataFrame, xs: list[Column]) -> list:
     norm = xs[0] * xs[0]
     for x in xs[1:]:
         norm = norm + x * x
     return (
-        df.groupBy(F.col(f"`{label_col}`").alias("label"))
+        points.groupBy(F.col("label"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(norm).alias("norm_sum"),
@@ -152,36 +183,48 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
     sums and squared-norm sums (one small row per cluster); fewer than two
     clusters fail.
     """
-    stats = _cluster_stats(df, features_col, label_col, dims)
+    labelled = df.withColumn("label", F.col(f"`{label_col}`"))
+    points, xs = _unpacked(labelled, features_col, dims, list(keep) + ["label"])
+    stats = _cluster_stats(points, xs)
     if len(stats) < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {len(stats)}")
-    xs = _elements(features_col, dims)
+    carry = [F.col(f"`{k}`") for k in keep] + [F.col("label")]
     norm = xs[0] * xs[0]
     for x in xs[1:]:
         norm = norm + x * x
-    label = F.col(f"`{label_col}`")
-    own_terms, other_terms, own_sizes = [], [], []
-    for row in stats:
+    with_norm = points.select(*carry, norm.alias("_nn"), *xs)
+    # Mean squared distance from each point to every cluster, one column each.
+    mean_dists = []
+    for i, row in enumerate(stats):
         n = row["n"]
         mean = [row[f"s{j}"] / n for j in range(dims)]
         dot = xs[0] * F.lit(mean[0])
         for x, m in zip(xs[1:], mean[1:]):
             dot = dot + x * F.lit(m)
-        mean_dist = norm + F.lit(row["norm_sum"] / n) - F.lit(2.0) * dot
+        mean_dists.append((F.col("_nn") + F.lit(row["norm_sum"] / n) - F.lit(2.0) * dot).alias(f"_md{i}"))
+    per_cluster = with_norm.select(*carry, *mean_dists)
+    label = F.col("label")
+    own_terms, other_terms, own_sizes = [], [], []
+    for i, row in enumerate(stats):
+        n = row["n"]
+        md = F.col(f"_md{i}")
         is_own = label.eqNullSafe(F.lit(row["label"]))
-        own = mean_dist * F.lit(n / (n - 1)) if n > 1 else F.lit(0.0)
-        own_terms.append(F.when(is_own, own))
+        own_terms.append(F.when(is_own, md * F.lit(n / (n - 1)) if n > 1 else F.lit(0.0)))
         own_sizes.append(F.when(is_own, F.lit(n)))
-        other_terms.append(F.when(~is_own, mean_dist))
-    a = F.coalesce(*own_terms)
-    b = F.least(*other_terms)
-    size = F.coalesce(*own_sizes)
+        other_terms.append(F.when(~is_own, md))
+    ab = per_cluster.select(
+        *carry,
+        F.coalesce(*own_terms).alias("_a"),
+        F.least(*other_terms).alias("_b"),
+        F.coalesce(*own_sizes).alias("_size"),
+    )
+    a, b = F.col("_a"), F.col("_b")
     s = (
-        F.when(size <= 1, F.lit(0.0))
+        F.when(F.col("_size") <= 1, F.lit(0.0))
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    return df.select(*[F.col(f"`{k}`") for k in keep], label.alias("label"), s.alias("s"))
+    return ab.select(*carry, s.alias("s"))
 
 
 def silhouette_score(df: DataFrame, features_col: str, label_col: str, dims: int) -> DataFrame:
