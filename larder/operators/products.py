@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.codes import code_is_numeric, code_is_padded, code_number
 from larder.functions.missing import missing_condition
 from larder.functions.times import epoch_to_timestamp
-from larder.schema import ATTRIBUTES, DUMP_TIME_COLUMNS, FEATURES, PRODUCT_COLUMNS
+from larder.schema import DUMP_TIME_COLUMNS, FEATURES, PRODUCT_COLUMNS
 
 # Rule names reported by validate_rows.
 RULE_CODE_NOT_NUMERIC = "code_not_numeric"
@@ -136,5 +136,58 @@ def rows_and_sum_by(dump: DataFrame, key: str = "creator", column: str = "additi
     )
 
 
-def product_feature_columns() -> list[str]:
-    return list(ATTRIBUTES) + list(FEATURES)
+# Nutrients measured in grams per 100 g (or a percentage), so 0 to 100.
+MASS_NUTRIENTS = [
+    "fat_100g",
+    "saturated_fat_100g",
+    "carbohydrates_100g",
+    "sugars_100g",
+    "fiber_100g",
+    "proteins_100g",
+    "salt_100g",
+    "sodium_100g",
+    "fruits_vegetables_nuts_estimate_from_ingredients_100g",
+]
+
+# Highest energy density of food (pure fat), per 100 g.
+MAX_KCAL_100G = 900.0
+MAX_KJ_100G = 3766.0
+
+# Kilocalories and kilojoules within this relative distance count as equal.
+SAME_ENERGY_TOLERANCE = 0.01
+
+
+def nutrient_outliers(dump: DataFrame) -> DataFrame:
+    """One row per dump row, nutrient and broken plausibility rule.
+
+    Output: ``code``, ``last_modified_t``, ``nutrient``, ``value`` and ``rule``.
+    Rules, on present (non-null, non-NaN) values: ``negative`` and
+    ``over_100g`` for mass nutrients; ``energy_over_limit`` above the energy
+    of pure fat; ``kcal_holds_kj`` when the kilocalorie column carries the
+    kilojoule value.  Such values distort scaled features and clusters.
+    """
+    def present(c: str) -> Column:
+        return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+    def finding(c: str, rule: str, broken: Column) -> Column:
+        return F.when(
+            present(c) & broken,
+            F.struct(F.lit(c).alias("nutrient"), F.col(c).alias("value"), F.lit(rule).alias("rule")),
+        )
+
+    kcal, kj = F.col("energy_kcal_100g"), F.col("energy_100g")
+    findings = []
+    for c in MASS_NUTRIENTS:
+        findings.append(finding(c, "negative", F.col(c) < 0))
+        findings.append(finding(c, "over_100g", F.col(c) > 100))
+    findings.append(finding("energy_kcal_100g", "energy_over_limit", kcal > MAX_KCAL_100G))
+    findings.append(finding("energy_100g", "energy_over_limit", kj > MAX_KJ_100G))
+    findings.append(
+        finding(
+            "energy_kcal_100g",
+            "kcal_holds_kj",
+            present("energy_100g") & (kj > 0) & (F.abs(kcal - kj) <= kj * SAME_ENERGY_TOLERANCE),
+        )
+    )
+    exploded = dump.select("code", "last_modified_t", F.explode(F.array_compact(F.array(*findings))).alias("f"))
+    return exploded.select("code", "last_modified_t", "f.nutrient", "f.value", "f.rule")

@@ -7,8 +7,13 @@ is then turned into one row per column with ``inline``.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.guards import fail_if
 from larder.functions.missing import is_missing
@@ -118,6 +123,34 @@ def feature_std_devs(df: DataFrame, features: list[str]) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
+def feature_correlations(df: DataFrame, features: list[str]) -> DataFrame:
+    """Pearson correlation of every pair of features.
+
+    Spark ML's ``Correlation`` computes the whole matrix in one pass over the
+    rows (null or NaN features fail the job); only the d x d matrix reaches
+    the driver.  Output: ``feature_a``, ``feature_b`` (a before b in list
+    order) and ``correlation`` (null when a feature is constant).  Strongly
+    correlated nutrients (salt and sodium, energy in kcal and kJ) weigh twice
+    in a Euclidean clustering.
+    """
+    vectors = VectorAssembler(inputCols=list(features), outputCol="_v", handleInvalid="error").transform(df)
+    matrix = Correlation.corr(vectors.select("_v"), "_v", "pearson").first()[0].toArray()
+    rows = [
+        (a, b, None if math.isnan(matrix[i][j]) else float(matrix[i][j]))
+        for i, a in enumerate(features)
+        for j, b in enumerate(features)
+        if j > i
+    ]
+    schema = T.StructType(
+        [
+            T.StructField("feature_a", T.StringType()),
+            T.StructField("feature_b", T.StringType()),
+            T.StructField("correlation", T.DoubleType()),
+        ]
+    )
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def approx_quantiles(
     df: DataFrame,
     columns: list[str],

@@ -360,6 +360,34 @@ FROM food_dump GROUP BY creator
 """
 
 
+def nutrient_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Physically impossible nutrient values and kJ written as kcal, per dump row."""
+    return products.nutrient_outliers(load(spark, root, "food_dump"))
+
+
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}))"
+
+
+NUTRIENT_OUTLIERS_SQL = " UNION ALL ".join(
+    [
+        f"SELECT code, last_modified_t, '{c}' AS nutrient, {c} AS value, '{rule}' AS rule FROM food_dump "
+        f"WHERE {_present_sql(c)} AND {c} {op}"
+        for c in products.MASS_NUTRIENTS
+        for rule, op in (("negative", "< 0"), ("over_100g", "> 100"))
+    ]
+    + [
+        "SELECT code, last_modified_t, 'energy_kcal_100g', energy_kcal_100g, 'energy_over_limit' FROM food_dump "
+        f"WHERE {_present_sql('energy_kcal_100g')} AND energy_kcal_100g > {products.MAX_KCAL_100G}",
+        "SELECT code, last_modified_t, 'energy_100g', energy_100g, 'energy_over_limit' FROM food_dump "
+        f"WHERE {_present_sql('energy_100g')} AND energy_100g > {products.MAX_KJ_100G}",
+        "SELECT code, last_modified_t, 'energy_kcal_100g', energy_kcal_100g, 'kcal_holds_kj' FROM food_dump "
+        f"WHERE {_present_sql('energy_kcal_100g')} AND {_present_sql('energy_100g')} AND energy_100g > 0 "
+        f"AND abs(energy_kcal_100g - energy_100g) <= energy_100g * {products.SAME_ENERGY_TOLERANCE}",
+    ]
+)
+
+
 # --------------------------------------------------------------------- text
 
 

@@ -33,6 +33,8 @@ JOBS = [
     (catalogue.rows_and_additives_by_creator, catalogue.ROWS_AND_ADDITIVES_BY_CREATOR_SQL),
     (catalogue.tokenize_lines, catalogue.TOKENIZE_LINES_SQL),
     (catalogue.ingredient_word_count, catalogue.INGREDIENT_WORD_COUNT_SQL),
+    (catalogue.nutrient_outliers, catalogue.NUTRIENT_OUTLIERS_SQL),
+    (catalogue_models.feature_correlations, catalogue_models.FEATURE_CORRELATIONS_SQL),
     (catalogue_models.assemble_features, catalogue_models.ASSEMBLE_FEATURES_SQL),
     (catalogue_models.fit_feature_scaler, catalogue_models.FIT_FEATURE_SCALER_SQL),
     (catalogue_models.scale_features, catalogue_models.SCALE_FEATURES_SQL),

@@ -78,3 +78,18 @@ def test_approx_distinct_by_within_error_on_skewed_groups(spark):
     assert abs(got["hot"] - 3000) <= 0.08 * 3000
     assert got[None] == 2
     assert all(abs(got[f"u{i}"] - 40) <= 0.08 * 40 for i in range(50))
+
+
+def test_feature_correlations_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=200)
+    data = np.column_stack([x, 2 * x + rng.normal(scale=0.1, size=200), rng.normal(size=200), np.full(200, 3.0)])
+    df = spark.createDataFrame([tuple(map(float, r)) for r in data], "a double, b double, c double, d double")
+    got = {(r.feature_a, r.feature_b): r.correlation for r in profiling.feature_correlations(df, ["a", "b", "c", "d"]).collect()}
+    assert len(got) == 6
+    ref = np.corrcoef(data[:, :3], rowvar=False)
+    assert got[("a", "b")] == pytest.approx(ref[0, 1], rel=1e-12)
+    assert got[("b", "c")] == pytest.approx(ref[1, 2], rel=1e-9)
+    assert got[("a", "d")] is None
