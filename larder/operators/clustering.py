@@ -27,6 +27,20 @@ from larder.schema import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
 log = logging.getLogger(__name__)
 
 
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Iterative fits pass over the same cached rows many times and are
+    CPU-bound; a small file read as a few splits would keep most cores idle.
+    Larger inputs already have more partitions than cores and are left as
+    they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _elements(features_col: str, dims: int) -> list[Column]:
     return [F.col(f"`{features_col}`")[j] for j in range(dims)]
 
@@ -133,7 +147,8 @@ def lloyd_kmeans(
     are persisted for the iterations.
     """
     dims = len(init_centres[0])
-    points = df.select(F.col(f"`{features_col}`").alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = spread_for_iterations(df.select(F.col(f"`{features_col}`").alias("x")))
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     x = F.col("x")
     centres = [list(map(float, c)) for c in init_centres]
     iterations = 0
