@@ -9,7 +9,6 @@ from x to the points of a cluster C is ``x.x + mean_C(y.y) - 2 x.mean_C(y)``.
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark import StorageLevel
@@ -20,13 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.guards import fail_if
 from larder.operators.features import feature_pipeline
 from larder.schema import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
 
-log = logging.getLogger(__name__)
-
-
 def spread_for_iterations(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 
@@ -69,15 +64,6 @@ def squared_distance(xs: list[Column], centre: list[float]) -> Column:
     return total
 
 
-def nearest_centre(xs: list[Column], centres: list[list[float]]) -> tuple[Column, Column]:
-    """Index of the nearest centre (lowest index on exact ties) and the
-    squared distance to it."""
-    dists = [squared_distance(xs, c) for c in centres]
-    best = dists[0] if len(dists) == 1 else F.least(*dists)
-    index = F.coalesce(*[F.when(d == best, F.lit(i)) for i, d in enumerate(dists)]) if len(dists) > 1 else F.lit(0)
-    return index, best
-
-
 def _distance_columns(xs: list[Column], centres: list[list[float]]) -> list[Column]:
     return [squared_distance(xs, c).alias(f"_d{i}") for i, c in enumerate(centres)]
 
@@ -114,7 +100,7 @@ def nearest_centre_of_array(features: Column, centres: list[list[float]]) -> Col
     """Index of the nearest centre for an array column, centres given as one
     array literal.
 
-    Same distances and tie rule as ``nearest_centre``, but the centres are a
+    Same distances and tie rule as ``assign_nearest_centre``, but the centres are a
     single literal passed by reference rather than inlined numbers, so
     iterating with new centres reuses the compiled code.
     """
@@ -308,8 +294,3 @@ def centres_frame(spark, centres: list[list[float]], sizes: list[int]) -> DataFr
         ]
     )
     return spark.createDataFrame([(i, c, s) for i, (c, s) in enumerate(zip(centres, sizes))], schema)
-
-
-def require_labels(df: DataFrame, label_col: str) -> Column:
-    """The label column, failing on null labels."""
-    return fail_if(F.col(label_col).isNull(), F.col(label_col), f"null label in {label_col}")

@@ -12,7 +12,6 @@ returns; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.times import epoch_to_timestamp, parse_wall_time

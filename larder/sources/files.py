@@ -17,8 +17,6 @@ files.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,8 +134,3 @@ def read_csv_missing_tokens(
         else:
             typed.append(F.col(c))
     return cleaned.select(*typed)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union DataFrames by column name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

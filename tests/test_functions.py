@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import (
