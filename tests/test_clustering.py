@@ -132,3 +132,31 @@ def test_cluster_profile_means_raw_features(spark):
     df = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 10.0)], "prediction bigint, x double")
     got = {r.prediction: (r.rows, r.mean_features) for r in clustering.cluster_profile(df, "prediction", ["x"]).collect()}
     assert got == {0: (2, [2.0]), 1: (1, [10.0])}
+
+
+def test_fit_recovers_planted_groups(spark, data_dir):
+    """Ten tight, distant groups (group = key % 10) built from the customer
+    table; the fitted centres are the group means."""
+    from pyspark.sql import functions as F
+
+    customers = spark.read.parquet(f"{data_dir}/sf0.01/customer.parquet")
+    planted = customers.select(
+        F.col("c_custkey").alias("code"),
+        ((F.col("c_custkey") % 10) * 1000 + F.col("c_acctbal") / 10000).alias("x"),
+        (((F.col("c_custkey") * 3) % 10) * 1000 + F.col("c_nationkey") / 25).alias("y"),
+        (F.col("c_custkey") % 10).alias("group"),
+    )
+    model = clustering.clustering_pipeline(["x", "y"], k=10, max_iter=20, seed=42).fit(planted)
+    labelled = model.transform(planted).select("group", "prediction").distinct().collect()
+    assert len(labelled) == 10
+    assert len({r.group for r in labelled}) == 10 and len({r.prediction for r in labelled}) == 10
+    from pyspark.ml.functions import vector_to_array
+
+    scaled = model.transform(planted).select("prediction", vector_to_array("scaled_features").alias("v"))
+    means = {
+        r.prediction: (r.mx, r.my)
+        for r in scaled.groupBy("prediction").agg(F.avg(F.col("v")[0]).alias("mx"), F.avg(F.col("v")[1]).alias("my")).collect()
+    }
+    centres = model.stages[-1].clusterCenters()
+    for label, (mx, my) in means.items():
+        assert centres[label][0] == pytest.approx(mx, rel=1e-9) and centres[label][1] == pytest.approx(my, rel=1e-9)
