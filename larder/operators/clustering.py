@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from larder.operators.features import feature_pipeline
 from larder.schema import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
 
+
 def spread_for_iterations(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 
@@ -78,7 +79,11 @@ def nearest_centre_from_distances(k: int) -> tuple[Column, Column]:
 
 
 def assign_nearest_centre(
-    df: DataFrame, centres: list[list[float]], features_col: str = "scaled_features", keep: list[str] = ("code",), out: str = "prediction"
+    df: DataFrame,
+    centres: list[list[float]],
+    features_col: str = "scaled_features",
+    keep: list[str] = ("code",),
+    out: str = "prediction",
 ) -> DataFrame:
     """``keep`` columns plus ``out`` (bigint), the nearest centre's index."""
     points, xs = _unpacked(df, features_col, len(centres[0]), list(keep))

@@ -22,12 +22,18 @@ from larder.operators.profiling import feature_std_devs
 def guarded_features(df: DataFrame, features: list[str]) -> list[Column]:
     """Feature columns that fail the job on a null or NaN value."""
     return [
-        fail_if(is_missing(c, df.schema[c].dataType), F.col(f"`{c}`").cast("double"), f"feature {c} holds a null or NaN value")
+        fail_if(
+            is_missing(c, df.schema[c].dataType),
+            F.col(f"`{c}`").cast("double"),
+            f"feature {c} holds a null or NaN value",
+        )
         for c in features
     ]
 
 
-def assemble_features(df: DataFrame, features: list[str], keep: list[str] = ("code",), out: str = "features") -> DataFrame:
+def assemble_features(
+    df: DataFrame, features: list[str], keep: list[str] = ("code",), out: str = "features"
+) -> DataFrame:
     """``keep`` columns plus ``out``, the features in list order as an array."""
     return df.select(*[F.col(f"`{k}`") for k in keep], F.array(*guarded_features(df, features)).alias(out))
 

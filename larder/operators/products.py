@@ -126,7 +126,9 @@ def missing_rate_by(dump: DataFrame, key: str = "creator", features: list[str] =
     )
 
 
-def rows_and_sum_by(dump: DataFrame, key: str = "creator", column: str = "additives_n", out: str = "additives_sum") -> DataFrame:
+def rows_and_sum_by(
+    dump: DataFrame, key: str = "creator", column: str = "additives_n", out: str = "additives_sum"
+) -> DataFrame:
     """Per group: ``row_count`` and the sum of ``column`` over present values
     (null when there is none)."""
     value = F.col(column)

@@ -156,7 +156,9 @@ def head_rows_file_order(spark: SparkSession, root: str, n: int = SUBSET_HEAD_RO
     return head_rows(load_with_position(spark, root, "food_dump"), n)
 
 
-def sample_exact_rows(spark: SparkSession, root: str, n: int = SUBSET_SAMPLE_ROWS, seed: int = SUBSET_SEED) -> DataFrame:
+def sample_exact_rows(
+    spark: SparkSession, root: str, n: int = SUBSET_SAMPLE_ROWS, seed: int = SUBSET_SEED
+) -> DataFrame:
     """Exactly ``n`` product rows drawn uniformly by seed; fails on fewer rows."""
     products_ = load_with_position(spark, root, "food_products")
     return sample_exact(products_, n, seed, [FILE_COLUMN, ROW_COLUMN]).drop(FILE_COLUMN, ROW_COLUMN)

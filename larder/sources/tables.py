@@ -56,7 +56,10 @@ def checked_value(source: Column, name: str, source_type: T.DataType, target_typ
         if isinstance(target_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             value = source.try_cast(target_type)
             bad = missing | ~source.rlike(_WHOLE_TEXT) | value.isNull()
-            msg = F.concat(F.lit(f"text does not fit {target_type.simpleString()} {label}: "), F.coalesce(source, F.lit("NULL")))
+            msg = F.concat(
+                F.lit(f"text does not fit {target_type.simpleString()} {label}: "),
+                F.coalesce(source, F.lit("NULL")),
+            )
             return fail_if(bad, value, msg)
         if isinstance(target_type, (T.DoubleType, T.FloatType)):
             value = source.try_cast(target_type)
@@ -136,7 +139,9 @@ def load_if_empty(spark: SparkSession, source: DataFrame, table: str, sort_key:
     return True
 
 
-def write_sorted(df: DataFrame, path: str, key: str, num_partitions: int | None = None, mode: str = "overwrite") -> None:
+def write_sorted(
+    df: DataFrame, path: str, key: str, num_partitions: int | None = None, mode: str = "overwrite"
+) -> None:
     """Store rows as Parquet files sorted by ``key`` with disjoint key ranges,
     so readers can skip files by the key's min/max statistics."""
     sorted_by(df, key, num_partitions).write.mode(mode).parquet(path)

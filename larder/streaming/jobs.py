@@ -117,7 +117,8 @@ def start_latest_per_code(
     batch; ``read_latest(spark, changes_dir, 'code')`` gives the table.
     """
     use_rocksdb_state(dump_stream.sparkSession)
-    return _start_changes(products.latest_per_code(dump_stream), changes_dir, checkpoint, available_now, processing_time)
+    latest = products.latest_per_code(dump_stream)
+    return _start_changes(latest, changes_dir, checkpoint, available_now, processing_time)
 
 
 def start_word_count(
