@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from larder.sources.catalog import FILE_COLUMN, ROW_COLUMN
 
-# Largest number of rows shipped to every task in a broadcast join here.
+# Largest number of file offsets broadcast to every task by head_rows.
 BROADCAST_ROW_LIMIT = 100_000
 
-
-def _join_small(df: DataFrame, small: DataFrame, on: list[str], how: str, small_rows: int) -> DataFrame:
-    """Join, broadcasting ``small`` only when its counted size is bounded."""
-    side = F.broadcast(small) if small_rows <= BROADCAST_ROW_LIMIT else small
-    return df.join(side, on, how)
+# Largest number of rows one task sorts when an exact sample is cut.
+BAND_ROW_LIMIT = 100_000
 
 
 def head_rows(
@@ -64,30 +61,37 @@ def sample_exact(df: DataFrame, n: int, seed: int, keys: list[str]) -> DataFrame
 
     ``keys`` must identify every row, copies of a repeated row included (a
     stored position serves).  Each row gets a hash-drawn value u in [0, 1);
-    the sample is the ``n`` rows with the smallest u, so it does not depend on
-    partitioning.  To avoid sorting everything on one task, rows are first
-    filtered with a threshold that keeps slightly more than ``n`` rows with
-    overwhelming probability, then only the few surplus rows with the largest
-    u are found and removed.  Fails when fewer than ``n`` rows exist.  The
-    input is read a few times; persist it first when it is costly to compute.
+    the sample is the ``n`` rows with the smallest (u, keys), so it does not
+    depend on partitioning.  No task sorts more than a bounded band of rows:
+    a threshold keeps slightly more than ``n`` rows with overwhelming
+    probability, then the band [lo, hi) of u that holds the n-th row is
+    halved with exact counts until it has at most ``BAND_ROW_LIMIT`` rows;
+    only that band is sorted.  Rows below the band are all kept.  Fails when
+    fewer than ``n`` rows exist.  The input is read a few times; persist it
+    first when it is costly to compute.
     """
     total = df.count()
     if total < n:
         raise ValueError(f"cannot sample {n} rows from {total}")
-    u = _unit_hash(seed, keys)
-    marked = df.withColumn("_u", u)
     if n == 0:
         return df.limit(0)
+    u = F.col("_u")
+    marked = df.withColumn("_u", _unit_hash(seed, keys))
     p = n / total
-    margin = 8.0 * math.sqrt(p * (1.0 - p) / total) + 20.0 / total
-    cut = min(1.0, p + margin)
-    candidates = marked.filter(F.col("_u") < F.lit(cut)) if cut < 1.0 else marked
-    found = candidates.count()
-    if found < n:
-        candidates, found = marked, total
-    surplus = found - n
-    if surplus == 0:
-        return candidates.drop("_u")
-    order = [F.col("_u").desc()] + [F.col(f"`{k}`").desc() for k in keys]
-    drop = candidates.orderBy(*order).limit(surplus).select(*keys)
-    return _join_small(candidates, drop, keys, "left_anti", surplus).drop("_u")
+    hi = min(1.0, p + 8.0 * math.sqrt(p * (1.0 - p) / total) + 20.0 / total)
+    band = marked.filter(u < F.lit(hi)).count() if hi < 1.0 else total
+    if band < n:
+        hi, band = 1.0, total
+    lo, below = 0.0, 0
+    for _ in range(64):
+        if band <= BAND_ROW_LIMIT:
+            break
+        mid = (lo + hi) / 2.0
+        lower = marked.filter((u >= F.lit(lo)) & (u < F.lit(mid))).count()
+        if below + lower >= n:
+            hi, band = mid, lower
+        else:
+            lo, below, band = mid, below + lower, band - lower
+    inside = marked.filter((u >= F.lit(lo)) & (u < F.lit(hi)))
+    chosen = inside.orderBy(u, *[F.col(f"`{k}`") for k in keys]).limit(n - below)
+    return marked.filter(u < F.lit(lo)).unionByName(chosen).drop("_u")

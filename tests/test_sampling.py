@@ -65,3 +65,17 @@ def test_sample_exact_is_roughly_uniform(spark):
             hits[r.id // 1000] += 1
     assert sum(hits) == 8000
     assert all(1700 < h < 2300 for h in hits)
+
+
+def test_sample_exact_band_halving_equals_full_sort(spark, monkeypatch):
+    from larder.operators import sampling
+
+    df = spark.range(20000).selectExpr("id", "id % 3 AS v")
+    brute = (
+        df.withColumn("_u", sampling._unit_hash(3, ["id"])).orderBy("_u", "id").limit(7000).select("id").collect()
+    )
+    expect = sorted(r.id for r in brute)
+    assert sorted(r.id for r in sampling.sample_exact(df, 7000, 3, ["id"]).collect()) == expect
+    monkeypatch.setattr(sampling, "BAND_ROW_LIMIT", 50)
+    assert sorted(r.id for r in sampling.sample_exact(df, 7000, 3, ["id"]).collect()) == expect
+    assert sorted(r.id for r in sampling.sample_exact(df, 20000, 3, ["id"]).collect()) == list(range(20000))
