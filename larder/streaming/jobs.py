@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from larder.functions.missing import is_missing
 from larder.schema import FEATURES
 
 BATCH_COLUMN = "batch_id"
+BUCKET_COLUMN = "key_bucket"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -102,23 +104,73 @@ def read_latest(spark: SparkSession, changes_dir: str, key: str) -> DataFrame:
     return latest.select(key, *[F.col(f"_row.{f}").alias(f) for f in fields])
 
 
+def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 64) -> None:
+    """Insert or replace ``batch``'s rows by ``key`` in a Parquet table.
+
+    The table is partitioned into ``buckets`` hash buckets of the key, and
+    only the buckets holding a changed key are rewritten: their rows minus
+    the changed keys, plus the new rows.  The merged buckets are staged, then
+    swapped in with dynamic partition overwrite, so a replayed batch yields
+    the same table.  Each key is stored once.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    changed = batch.withColumn(BUCKET_COLUMN, bucket).persist()
+    try:
+        touched = [r[0] for r in changed.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        data, staging = f"{table_dir}/data", f"{table_dir}/_staging"
+        try:
+            existing = spark.read.parquet(data).filter(F.col(BUCKET_COLUMN).isin(touched))
+        except AnalysisException:
+            existing = None
+        merged = changed
+        if existing is not None:
+            keys = changed.select(F.col(key).alias("_changed_key"))
+            kept = existing.join(keys, existing[key].eqNullSafe(keys["_changed_key"]), "left_anti")
+            merged = kept.unionByName(changed)
+        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(data)
+        )
+    finally:
+        changed.unpersist()
+
+
+def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table maintained by ``upsert_by_key``."""
+    return spark.read.parquet(f"{table_dir}/data").drop(BUCKET_COLUMN)
+
+
 def start_latest_per_code(
     dump_stream: DataFrame,
-    changes_dir: str,
+    table_dir: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep each code's latest version and version count as rows arrive.
 
     The state holds, per code, the count and the maximum of (modified,
     updated, ...) so a late older version never replaces a newer one and no
-    row is dropped (there is no watermark).  Changed codes are written per
-    batch; ``read_latest(spark, changes_dir, 'code')`` gives the table.
+    row is dropped (there is no watermark).  Each batch upserts the codes it
+    changed into the table at ``table_dir`` (see ``upsert_by_key``);
+    ``read_upserted`` reads it.
     """
     use_rocksdb_state(dump_stream.sparkSession)
     latest = products.latest_per_code(dump_stream)
-    return _start_changes(latest, changes_dir, checkpoint, available_now, processing_time)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, table_dir, "code", buckets)
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def start_word_count(
@@ -187,9 +239,11 @@ __all__ = [
     "file_stream",
     "read_batches",
     "read_latest",
+    "read_upserted",
     "start_dump_ingest",
     "start_latest_per_code",
     "start_missing_counts",
     "start_scoring",
     "start_word_count",
+    "upsert_by_key",
 ]

@@ -55,9 +55,9 @@ def test_stream_ingest_equals_batch_after_restart(spark, scratch):
 
 def test_stream_latest_per_code_ignores_late_older_versions(spark, scratch):
     chunks = _dump_chunks()
-    _run(spark, chunks, f"{scratch}/src", lambda s: jobs.start_latest_per_code(s, f"{scratch}/changes", f"{scratch}/cp"))
+    _run(spark, chunks, f"{scratch}/src", lambda s: jobs.start_latest_per_code(s, f"{scratch}/latest", f"{scratch}/cp"))
     dump = dump_frame(spark, [r for c in chunks for r in c])
-    latest = jobs.read_latest(spark, f"{scratch}/changes", "code")
+    latest = jobs.read_upserted(spark, f"{scratch}/latest")
     assert _rows(latest.select(*products.latest_per_code(dump).columns)) == _rows(products.latest_per_code(dump))
     assert latest.filter("code = '100'").first().product_name == "b3"
 
@@ -93,3 +93,15 @@ def test_stream_scoring_matches_batch_model(spark, scratch):
     assert _rows(got) == _rows(run.predictions)
     assert got.select(F.countDistinct("prediction")).first()[0] == 3
     assert len(FEATURES) == 12
+
+
+def test_upsert_by_key_replaces_and_is_idempotent(spark, scratch):
+    table = f"{scratch}/table"
+    first = spark.createDataFrame([(k, f"v{k}") for k in range(100)] + [(None, "null key")], "k bigint, v string")
+    jobs.upsert_by_key(first, table, "k", buckets=8)
+    second = spark.createDataFrame([(5, "new"), (500, "added"), (None, "null again")], "k bigint, v string")
+    jobs.upsert_by_key(second, table, "k", buckets=8)
+    jobs.upsert_by_key(second, table, "k", buckets=8)
+    got = {r.k: r.v for r in jobs.read_upserted(spark, table).collect()}
+    assert len(got) == 102 and jobs.read_upserted(spark, table).count() == 102
+    assert got[5] == "new" and got[500] == "added" and got[None] == "null again" and got[6] == "v6"
