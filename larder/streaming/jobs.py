@@ -104,14 +104,16 @@ def read_latest(spark: SparkSession, changes_dir: str, key: str) -> DataFrame:
     return latest.select(key, *[F.col(f"_row.{f}").alias(f) for f in fields])
 
 
-def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 64) -> None:
+def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 16) -> None:
     """Insert or replace ``batch``'s rows by ``key`` in a Parquet table.
 
     The table is partitioned into ``buckets`` hash buckets of the key, and
     only the buckets holding a changed key are rewritten: their rows minus
     the changed keys, plus the new rows.  The merged buckets are staged, then
     swapped in with dynamic partition overwrite, so a replayed batch yields
-    the same table.  Each key is stored once.
+    the same table.  Each key is stored once.  ``buckets`` fixes the table's
+    layout and the number of tasks that rewrite it; size it so one bucket
+    holds about a gigabyte, and keep it for the table's life.
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
@@ -130,7 +132,7 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 64)
             keys = changed.select(F.col(key).alias("_changed_key"))
             kept = existing.join(keys, existing[key].eqNullSafe(keys["_changed_key"]), "left_anti")
             merged = kept.unionByName(changed)
-        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+        merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
         (
             spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -153,7 +155,7 @@ def start_latest_per_code(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each code's latest version and version count as rows arrive.
 
