@@ -104,7 +104,8 @@ def read_csv_missing_tokens(
     text and each token becomes null.  Column types then come from one
     aggregation over the whole file: a column whose present values are all
     whole numbers becomes bigint, one whose values all parse as numbers
-    becomes double, and any other column stays text.
+    becomes double, and any other column stays text.  A column with no
+    present value becomes double, all null.
     """
     raw = read_csv(spark, path, **options)
     token_list = list(tokens)
@@ -119,6 +120,7 @@ def read_csv_missing_tokens(
     for c in cleaned.columns:
         col = F.col(c)
         checks += [
+            F.count(col).alias(f"{c}__present"),
             F.count_if(col.isNotNull() & ~(col.rlike(whole) & col.try_cast("bigint").isNotNull())).alias(
                 f"{c}__not_whole"
             ),
@@ -127,7 +129,9 @@ def read_csv_missing_tokens(
     counts = cleaned.agg(*checks).first().asDict()
     typed = []
     for c in cleaned.columns:
-        if counts[f"{c}__not_whole"] == 0:
+        if counts[f"{c}__present"] == 0:
+            typed.append(F.col(c).cast("double"))
+        elif counts[f"{c}__not_whole"] == 0:
             typed.append(F.col(c).cast("bigint").alias(c))
         elif counts[f"{c}__not_number"] == 0:
             typed.append(F.col(c).cast("double").alias(c))

@@ -58,21 +58,21 @@ def test_text_lines_keep_empty_repeated_and_carriage_returns(spark, scratch):
 
 def test_csv_with_many_missing_tokens_is_typed_from_content(spark, scratch):
     rows = [
-        ("0012", "1", "1.5", "x"),
-        ("NA", "N/A", "NaN", ""),
-        ("pl-1", "NULL", "None", "y"),
-        ("3", "-4", "2.0E-5", "NA"),
+        ("0012", "1", "1.5", "x", "NA"),
+        ("NA", "N/A", "NaN", "", ""),
+        ("pl-1", "NULL", "None", "y", "None"),
+        ("3", "-4", "2.0E-5", "NA", "NULL"),
     ]
-    df = spark.createDataFrame(rows, "code string, whole string, num string, txt string")
+    df = spark.createDataFrame(rows, "code string, whole string, num string, txt string, empty string")
     path = f"{scratch}/tokens.csv"
     files.write_csv(df, path, quoteAll=True)
     back = files.read_csv_missing_tokens(spark, path)
-    assert dict(back.dtypes) == {"code": "string", "whole": "bigint", "num": "double", "txt": "string"}
+    assert dict(back.dtypes) == {"code": "string", "whole": "bigint", "num": "double", "txt": "string", "empty": "double"}
     got = sorted(back.collect(), key=lambda r: (r.code is None, r.code or ""))
     assert [tuple(r) for r in got] == [
-        ("0012", 1, 1.5, "x"),
-        ("3", -4, 2.0e-5, None),
-        ("pl-1", None, None, "y"),
-        (None, None, None, None),
+        ("0012", 1, 1.5, "x", None),
+        ("3", -4, 2.0e-5, None, None),
+        ("pl-1", None, None, "y", None),
+        (None, None, None, None, None),
     ]
     assert back.filter(F.isnan("num")).count() == 0
