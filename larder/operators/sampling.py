@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.sources.catalog import FILE_COLUMN, ROW_COLUMN
+from larder.sources.catalog import BLOCK_COLUMN, FILE_COLUMN, ROW_COLUMN, SEQ_COLUMN
 
 # Largest number of file offsets broadcast to every task by head_rows.
 BROADCAST_ROW_LIMIT = 100_000
@@ -16,38 +16,45 @@ BROADCAST_ROW_LIMIT = 100_000
 BAND_ROW_LIMIT = 100_000
 
 
-def head_rows(
-    df: DataFrame,
-    n: int,
-    file_col: str = FILE_COLUMN,
-    row_col: str = ROW_COLUMN,
-    position_col: str = "row_position",
-) -> DataFrame:
-    """The first ``n`` rows in stored order (file path, then row in file).
+def head_rows(df: DataFrame, n: int, position_col: str = "row_position") -> DataFrame:
+    """The first ``n`` rows in stored order (file path, then place in file).
 
-    ``df`` carries each row's file and in-file index (see
-    ``catalog.load_with_position``).  Rows per file are counted, a running
-    sum over the list of files gives each file's first position, and rows
-    are kept by position, so no task sorts or collects the data.  Only files
-    starting before position ``n`` take part; their offsets (one small row
-    per file) are broadcast when few enough.  Adds the 1-based
-    ``row_position`` and drops the file columns.
+    ``df`` carries its stored order, either as file and in-file row index
+    (Parquet, ``catalog.load_with_position``) or as file, split start and
+    in-split sequence (any format, ``catalog.with_scan_order``).  Rows are
+    counted per file (or split), a running sum over that small list gives
+    each one's first position, and rows are kept by position, so no task
+    sorts or collects the data.  Only files or splits starting before
+    position ``n`` take part; their offsets (one small row each) are
+    broadcast when few enough.  Adds the 1-based ``row_position`` and drops
+    the order columns.
     """
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        file_col, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    ).filter(F.col("_offset") < n)
+    if ROW_COLUMN in df.columns:
+        units, order = [FILE_COLUMN], [FILE_COLUMN]
+        counts = [F.count(F.lit(1)).alias("_rows")]
+        within = F.col(ROW_COLUMN)
+        helpers = [FILE_COLUMN, ROW_COLUMN]
+    else:
+        units, order = [FILE_COLUMN, BLOCK_COLUMN], [FILE_COLUMN, BLOCK_COLUMN]
+        counts = [F.count(F.lit(1)).alias("_rows"), F.min(SEQ_COLUMN).alias("_first")]
+        within = F.col(SEQ_COLUMN) - F.col("_first")
+        helpers = [FILE_COLUMN, BLOCK_COLUMN, SEQ_COLUMN]
+    per_unit = df.groupBy(*units).agg(*counts)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_unit.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).filter(
+        F.col("_offset") < n
+    ).drop("_rows")
     first = offsets.limit(BROADCAST_ROW_LIMIT + 1).collect()
     if len(first) <= BROADCAST_ROW_LIMIT:
         spark = df.sparkSession
         small = spark.createDataFrame(first, offsets.schema) if first else offsets.limit(0)
-        positioned = df.join(F.broadcast(small), [file_col], "inner")
+        positioned = df.join(F.broadcast(small), units, "inner")
     else:
-        positioned = df.join(offsets, [file_col], "inner")
-    position = (F.col("_offset") + F.col(row_col) + 1).cast("bigint")
-    out = positioned.select(position.alias(position_col), *[F.col(f"`{c}`") for c in df.columns])
-    return out.filter(F.col(position_col) <= n).drop(file_col, row_col)
+        positioned = df.join(offsets, units, "inner")
+    position = (F.col("_offset") + within + 1).cast("bigint")
+    data = [c for c in df.columns if c not in helpers]
+    out = positioned.select(position.alias(position_col), *[F.col(f"`{c}`") for c in data])
+    return out.filter(F.col(position_col) <= n)
 
 
 def _unit_hash(seed: int, keys: list[str]) -> F.Column:

@@ -9,6 +9,8 @@ from larder.session import table_path
 
 FILE_COLUMN = "_file"
 ROW_COLUMN = "_row"
+BLOCK_COLUMN = "_block"
+SEQ_COLUMN = "_seq"
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +36,20 @@ def with_file_position(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias(FILE_COLUMN),
         F.col("_metadata.row_index").alias(ROW_COLUMN),
     )
+
+
+def with_scan_order(df: DataFrame) -> DataFrame:
+    """Add the stored order of rows of any file scan (CSV, TSV, text, ...).
+
+    ``_file`` is the file path, ``_block`` the start of the file split the
+    row was read from, and ``_seq`` an id that increases, without gaps, in
+    read order within each split.  (file, block, seq) orders the rows as
+    stored and does not depend on how splits are packed into tasks.  Must be
+    applied directly to the scan, before any shuffle.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias(FILE_COLUMN),
+        F.col("_metadata.file_block_start").alias(BLOCK_COLUMN),
+        F.monotonically_increasing_id().alias(SEQ_COLUMN),
+    )

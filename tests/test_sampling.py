@@ -79,3 +79,31 @@ def test_sample_exact_band_halving_equals_full_sort(spark, monkeypatch):
     monkeypatch.setattr(sampling, "BAND_ROW_LIMIT", 50)
     assert sorted(r.id for r in sampling.sample_exact(df, 7000, 3, ["id"]).collect()) == expect
     assert sorted(r.id for r in sampling.sample_exact(df, 20000, 3, ["id"]).collect()) == list(range(20000))
+
+
+def test_head_rows_of_text_files_follow_stored_order(spark, scratch):
+    from larder.sources.catalog import with_scan_order
+    from larder.sources.files import read_csv, write_csv
+
+    parts = {
+        "a": [(f"a{i}", i) for i in range(7)],
+        "b": [(f"b{i}", i) for i in range(3000)],
+        "c": [(f"c{i}", i) for i in range(40)],
+    }
+    for name, rows in parts.items():
+        df = spark.createDataFrame(rows, "k string, v bigint").coalesce(1)
+        write_csv(df, f"{scratch}/{name}", sep="\t", **({"compression": "gzip"} if name == "a" else {}))
+    expect = [k for name in "abc" for k, _ in parts[name]]
+    schema = "k string, v bigint"
+    for split_bytes in ("2048", None):
+        if split_bytes:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            scan = read_csv(spark, [f"{scratch}/{n}" for n in "abc"], schema=schema, sep="\t", multiLine=False)
+            ordered = with_scan_order(scan)
+            head = head_rows(ordered, 3010).orderBy("row_position").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [r.row_position for r in head] == list(range(1, 3011))
+        assert [r.k for r in head] == expect[:3010]
+        assert head[0].__fields__ == ["row_position", "k", "v"]
