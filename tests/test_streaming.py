@@ -105,3 +105,41 @@ def test_upsert_by_key_replaces_and_is_idempotent(spark, scratch):
     got = {r.k: r.v for r in jobs.read_upserted(spark, table).collect()}
     assert len(got) == 102 and jobs.read_upserted(spark, table).count() == 102
     assert got[5] == "new" and got[500] == "added" and got[None] == "null again" and got[6] == "v6"
+
+
+def _forget_last_commit(checkpoint):
+    """Make the last batch look uncommitted, as after a crash between writing
+    its output and recording it, so a restart replays it."""
+    import os
+
+    commits = sorted(int(f) for f in os.listdir(f"{checkpoint}/commits") if f.isdigit())
+    last = commits[-1]
+    os.remove(f"{checkpoint}/commits/{last}")
+    if os.path.exists(f"{checkpoint}/commits/.{last}.crc"):
+        os.remove(f"{checkpoint}/commits/.{last}.crc")
+    return last
+
+
+def test_replayed_batches_do_not_duplicate_output(spark, scratch):
+    chunks = _dump_chunks()
+    src = f"{scratch}/src"
+    for rows in chunks:
+        dump_frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
+    dump = dump_frame(spark, [r for c in chunks for r in c])
+    starts = {
+        "ingest": lambda s: jobs.start_dump_ingest(s, f"{scratch}/ingest", f"{scratch}/cp-ingest"),
+        "latest": lambda s: jobs.start_latest_per_code(s, f"{scratch}/latest", f"{scratch}/cp-latest"),
+        "missing": lambda s: jobs.start_missing_counts(s, f"{scratch}/missing", f"{scratch}/cp-missing"),
+    }
+    for name, start in starts.items():
+        for attempt in range(2):
+            query = start(jobs.file_stream(spark, src, DUMP_SCHEMA))
+            query.awaitTermination()
+            assert query.exception() is None
+            if attempt == 0:
+                assert _forget_last_commit(f"{scratch}/cp-{name}") >= 1
+    assert _rows(jobs.read_batches(spark, f"{scratch}/ingest/products")) == _rows(products.typed_products(dump))
+    assert _rows(jobs.read_batches(spark, f"{scratch}/ingest/quarantine")) == _rows(products.quarantined_rows(dump))
+    latest = jobs.read_upserted(spark, f"{scratch}/latest")
+    assert _rows(latest.select(*products.latest_per_code(dump).columns)) == _rows(products.latest_per_code(dump))
+    assert _rows(spark.read.parquet(f"{scratch}/missing")) == _rows(count_missing_values(dump))
