@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from larder.plans import catalogue, catalogue_models
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"larder-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
     if args.out:
