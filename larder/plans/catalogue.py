@@ -58,7 +58,11 @@ def _epoch_sql(column: str) -> str:
 
 
 def select_id_and_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Identifiers, then every numeric or boolean dump column in table order."""
+    """Identifiers, then every numeric or boolean dump column in table order.
+
+    The first cleaning step: free-text columns cannot be features, and a
+    numeric identifier is kept once.
+    """
     return cleaning.select_id_and_numeric_columns(load(spark, root, "food_dump"))
 
 
@@ -66,7 +70,11 @@ SELECT_ID_AND_NUMERIC_SQL = f"SELECT {', '.join(ID_COLUMNS + _DUMP_NUMERIC)} FRO
 
 
 def drop_sparse_columns(spark: SparkSession, root: str, threshold: float | None = None) -> DataFrame:
-    """Dump columns whose missing count is below ``threshold`` (default half the rows)."""
+    """Dump columns whose missing count is below ``threshold`` (default half the rows).
+
+    Rarely filled columns would otherwise remove almost every row in the
+    complete-row filter that follows.
+    """
     return cleaning.drop_sparse_columns(load(spark, root, "food_dump"), threshold)
 
 
@@ -79,7 +87,10 @@ DROP_SPARSE_COLUMNS_SQL = (
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Dump rows whose code and 12 nutrients are all present."""
+    """Dump rows whose code and 12 nutrients are all present (no null, no NaN).
+
+    k-means and the scaler need every feature of every row.
+    """
     dump = cleaning.select_columns(load(spark, root, "food_dump"), ["code"] + FEATURES)
     return cleaning.drop_incomplete_rows(dump)
 
@@ -92,7 +103,8 @@ DROP_INCOMPLETE_ROWS_SQL = (
 
 
 def drop_non_feature_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The subset without its identifier, time and attribute columns."""
+    """The subset without its identifier, time and attribute columns, leaving
+    the 12 nutrients that the clustering uses."""
     return cleaning.drop_columns(load(spark, root, "product_subset"), NON_FEATURE_COLUMNS)
 
 
@@ -100,7 +112,8 @@ DROP_NON_FEATURE_COLUMNS_SQL = f"SELECT {', '.join(FEATURES)} FROM product_subse
 
 
 def select_feature_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Product code and the 12 features, in that order."""
+    """Product code and the 12 features, in that order: the narrow projection
+    the training job reads (only these columns leave the Parquet scan)."""
     return cleaning.select_columns(load(spark, root, "food_products"), ["code"] + FEATURES)
 
 
@@ -111,7 +124,8 @@ SELECT_FEATURE_COLUMNS_SQL = f"SELECT code, {', '.join(FEATURES)} FROM food_prod
 
 
 def count_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of each catalogue table."""
+    """Row count of each catalogue table, repeats counted; the check behind
+    load-once ingests and a quick health view of the catalogue."""
     return profiling.count_table_rows({name: load(spark, root, name) for name in CATALOGUE_TABLES})
 
 
@@ -121,7 +135,8 @@ COUNT_TABLE_ROWS_SQL = " UNION ALL ".join(
 
 
 def count_missing_values(spark: SparkSession, root: str) -> DataFrame:
-    """Missing values (null, or NaN in doubles) per dump column."""
+    """Missing values (null, or NaN in doubles) per dump column, in one pass;
+    the counts that decide which columns are too sparse to keep."""
     return profiling.count_missing_values(load(spark, root, "food_dump"))
 
 
@@ -132,7 +147,8 @@ COUNT_MISSING_VALUES_SQL = " UNION ALL ".join(
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Position, name, type and present-value count of each dump column."""
+    """Position, name, type and present-value count of each dump column, to
+    check a new dump's layout and fill rates before cleaning it."""
     return profiling.profile_columns(load(spark, root, "food_dump"))
 
 
@@ -144,7 +160,12 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
 
 
 def approx_distinct_codes_by_creator(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct codes per creator (HyperLogLog++, ~1% error)."""
+    """Estimated distinct codes per creator (HyperLogLog++, ~1% error).
+
+    Shows how many products each contributor account created without
+    shuffling every code: one sketch per account and task crosses the
+    network, however large the account.
+    """
     return profiling.approx_distinct_by(load(spark, root, "food_dump"), "creator", "code", relative_error, "est_codes")
 
 
@@ -152,14 +173,20 @@ def approx_distinct_codes_by_creator(spark: SparkSession, root: str, relative_er
 
 
 def head_rows_file_order(spark: SparkSession, root: str, n: int = SUBSET_HEAD_ROWS) -> DataFrame:
-    """The first ``n`` dump rows in stored order, with their 1-based position."""
+    """The first ``n`` dump rows in stored order, with their 1-based position;
+    the head the subset job starts from, the same however the read is split."""
     return head_rows(load_with_position(spark, root, "food_dump"), n)
 
 
 def sample_exact_rows(
     spark: SparkSession, root: str, n: int = SUBSET_SAMPLE_ROWS, seed: int = SUBSET_SEED
 ) -> DataFrame:
-    """Exactly ``n`` product rows drawn uniformly by seed; fails on fewer rows."""
+    """Exactly ``n`` product rows drawn uniformly by seed; fails on fewer rows.
+
+    Each copy of a repeated row is drawn on its own (rows are keyed by their
+    stored position), and the same seed gives the same rows whatever the
+    partitioning.
+    """
     products_ = load_with_position(spark, root, "food_products")
     return sample_exact(products_, n, seed, [FILE_COLUMN, ROW_COLUMN]).drop(FILE_COLUMN, ROW_COLUMN)
 
@@ -168,7 +195,8 @@ def sample_exact_rows(
 
 
 def epoch_to_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """The dump's epoch-second columns as zone-less UTC times."""
+    """The dump's epoch-second columns as zone-less UTC times, independent of
+    the session time zone; rows are converted as they are, anomalies included."""
     dump = load(spark, root, "food_dump")
     return dump.select("code", *[epoch_to_timestamp(c).alias(c) for c in DUMP_TIME_COLUMNS])
 
@@ -179,7 +207,8 @@ EPOCH_TO_TIMESTAMPS_SQL = (
 
 
 def parse_subset_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """The subset's time texts parsed to zone-less times; bad text fails."""
+    """The subset's time texts parsed to zone-less times; bad text fails the
+    job rather than loading a null time."""
     subset = load(spark, root, "product_subset")
     return subset.select("code", *[parse_wall_time(c).alias(c) for c in SUBSET_TEXT_TIME_COLUMNS])
 
@@ -192,7 +221,12 @@ PARSE_SUBSET_TIMESTAMPS_SQL = (
 
 
 def legacy_image_time_nanoseconds(spark: SparkSession, root: str, unit: str = "ns") -> DataFrame:
-    """Image times read as ``unit`` since the epoch, truncated to seconds."""
+    """Image times read as ``unit`` since the epoch, truncated to seconds.
+
+    With the default ``ns`` this reproduces loaders that took unit-less
+    numbers as nanoseconds, which is why stored image times sit one second
+    after 1970-01-01; ``s`` gives the true times.
+    """
     subset = load(spark, root, "product_subset")
     return subset.select("code", epoch_to_timestamp("last_image_t", unit).alias("last_image_t"))
 
@@ -281,7 +315,9 @@ DUMP_TO_TYPED_PRODUCTS_SQL = (
 
 
 def validate_dump_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per dump row and broken rule (code or feature problems)."""
+    """One row per dump row and broken rule: codes that cannot be stored as
+    numbers, padded codes, missing features; the rows a typed load or the
+    clustering would reject or silently change."""
     return products.validate_rows(load(spark, root, "food_dump"))
 
 
@@ -294,7 +330,11 @@ VALIDATE_DUMP_ROWS_SQL = (
 
 
 def latest_row_per_code(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of each exact code text, with its number of versions."""
+    """Latest version of each exact code text, with its number of versions.
+
+    The dump holds older versions and exact repeats of products; this keeps
+    the most recently modified one, whatever the arrival order.
+    """
     return products.latest_per_code(load(spark, root, "food_dump"))
 
 
@@ -311,7 +351,8 @@ WHERE rank_in_code = 1
 
 
 def duplicate_code_report(spark: SparkSession, root: str) -> DataFrame:
-    """Product codes on more than one row, with their number of distinct rows."""
+    """Product codes on more than one row, with their number of distinct rows;
+    the product table's sort key is not unique, and this shows where."""
     return products.duplicate_codes(load(spark, root, "food_products"))
 
 
@@ -323,7 +364,8 @@ GROUP BY code HAVING sum(copies) > 1
 
 
 def code_number_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Numbers shared by two or more distinct barcode texts."""
+    """Numbers shared by two or more distinct barcode texts: codes that merge
+    when stored as 64-bit integers (leading zeros, padding)."""
     return products.code_collisions(load(spark, root, "food_dump"))
 
 
@@ -336,7 +378,8 @@ GROUP BY code_number HAVING count(*) >= 2
 
 
 def missing_rate_by_creator(spark: SparkSession, root: str) -> DataFrame:
-    """Per creator: rows, rows without nutrition facts, rows complete for clustering."""
+    """Per creator: rows, rows without nutrition facts, rows complete for
+    clustering; shows which accounts feed the model and which do not."""
     return products.missing_rate_by(load(spark, root, "food_dump"))
 
 
@@ -350,7 +393,8 @@ MISSING_RATE_BY_CREATOR_SQL = (
 
 
 def rows_and_additives_by_creator(spark: SparkSession, root: str) -> DataFrame:
-    """Per creator: rows and the sum of present additive counts."""
+    """Per creator: rows and the sum of present additive counts; exact sums
+    per account, however skewed the accounts are."""
     return products.rows_and_sum_by(load(spark, root, "food_dump"))
 
 
@@ -362,7 +406,9 @@ FROM food_dump GROUP BY creator
 
 
 def nutrient_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Physically impossible nutrient values and kJ written as kcal, per dump row."""
+    """Physically impossible nutrient values and kJ written as kcal, per dump
+    row, nutrient and rule; such values dominate scaled features and pull
+    cluster centres, so they are worth fixing before training."""
     return products.nutrient_outliers(load(spark, root, "food_dump"))
 
 
@@ -393,7 +439,8 @@ NUTRIENT_OUTLIERS_SQL = " UNION ALL ".join(
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per space-separated token of each text line, with its position."""
+    """One row per space-separated token of each text line, with its position;
+    joining a line's tokens with single spaces restores it."""
     return text.tokenize(load(spark, root, "word_lines"))
 
 
@@ -404,7 +451,8 @@ FROM (SELECT line_id, string_split(value, ' ') AS tokens FROM word_lines)
 
 
 def ingredient_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Word count over the lines of every ingredient list in the dump."""
+    """Word count over the lines of every ingredient list in the dump, tokens
+    exactly as written (case and punctuation kept)."""
     lines = text.lines_of(load(spark, root, "food_dump"), "ingredients_text")
     return text.count_words(lines)
 
@@ -419,7 +467,8 @@ GROUP BY word
 
 
 def approx_top_words(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent tokens of the text lines, with their counts."""
+    """The ``n`` most frequent tokens of the text lines, with exact counts from
+    a grouped count and a per-task top-n."""
     return text.top_words(text.count_words(load(spark, root, "word_lines")), n)
 
 
