@@ -225,9 +225,10 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
         F.coalesce(*own_sizes).alias("_size"),
     )
     a, b = F.col("_a"), F.col("_b")
+    # max(a, b) <= 0 only when both are 0 up to rounding (identical points).
     s = (
         F.when(F.col("_size") <= 1, F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
+        .when(F.greatest(a, b) <= 0, F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
     return ab.select(*carry, s.alias("s"))
