@@ -29,10 +29,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int = 1
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the files of a folder in arrival order, a few files per batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    """Stream the files of a folder in arrival order.
+
+    By default a micro-batch takes every file that has arrived;
+    ``max_files_per_trigger`` bounds a batch when a large backlog should be
+    worked off in steps.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
         return reader.option("lineSep", "\n").text(path)
     return reader.format(fmt).load(path)

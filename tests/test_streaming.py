@@ -39,7 +39,9 @@ def _run(spark, chunks, src, start, fmt="parquet"):
             else:
                 dump_frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
         schema = DUMP_SCHEMA if fmt != "text" else "value string"
-        stream = jobs.file_stream(spark, src, schema if fmt != "text" else spark.createDataFrame([], schema).schema, fmt=fmt)
+        stream = jobs.file_stream(
+            spark, src, schema if fmt != "text" else spark.createDataFrame([], schema).schema, fmt=fmt, max_files_per_trigger=1
+        )
         query = start(stream)
         query.awaitTermination()
         assert query.exception() is None
@@ -133,7 +135,7 @@ def test_replayed_batches_do_not_duplicate_output(spark, scratch):
     }
     for name, start in starts.items():
         for attempt in range(2):
-            query = start(jobs.file_stream(spark, src, DUMP_SCHEMA))
+            query = start(jobs.file_stream(spark, src, DUMP_SCHEMA, max_files_per_trigger=1))
             query.awaitTermination()
             assert query.exception() is None
             if attempt == 0:
