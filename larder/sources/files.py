@@ -111,14 +111,14 @@ def read_csv_missing_tokens(
     token_list = list(tokens)
     cleaned = raw.select(
         *[
-            F.when(F.col(c).isin(token_list), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+            F.when(F.col(f"`{c}`").isin(token_list), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
             for c in raw.columns
         ]
     )
     whole = r"^[+-]?[0-9]+$"
     checks = []
     for c in cleaned.columns:
-        col = F.col(c)
+        col = F.col(f"`{c}`")
         checks += [
             F.count(col).alias(f"{c}__present"),
             F.count_if(col.isNotNull() & ~(col.rlike(whole) & col.try_cast("bigint").isNotNull())).alias(
@@ -129,12 +129,13 @@ def read_csv_missing_tokens(
     counts = cleaned.agg(*checks).first().asDict()
     typed = []
     for c in cleaned.columns:
+        col = F.col(f"`{c}`")
         if counts[f"{c}__present"] == 0:
-            typed.append(F.col(c).cast("double"))
+            typed.append(col.cast("double").alias(c))
         elif counts[f"{c}__not_whole"] == 0:
-            typed.append(F.col(c).cast("bigint").alias(c))
+            typed.append(col.cast("bigint").alias(c))
         elif counts[f"{c}__not_number"] == 0:
-            typed.append(F.col(c).cast("double").alias(c))
+            typed.append(col.cast("double").alias(c))
         else:
-            typed.append(F.col(c))
+            typed.append(col)
     return cleaned.select(*typed)
