@@ -39,16 +39,16 @@ def table_is_empty(spark: SparkSession, table: str) -> bool:
 def checked_value(source: Column, name: str, source_type: T.DataType, target_type: T.DataType) -> Column:
     """``source`` as ``target_type``, failing the job where it does not fit.
 
-    Nulls never fit.  Text must spell a value of the target type exactly,
-    doubles fill integer columns only when whole, and bigints fill double
-    columns only when exactly representable.
+    Missing values (null, or NaN) never fit.  Text must spell a value of the
+    target type exactly, doubles fill integer columns only when whole, and
+    bigints fill double columns only when exactly representable.
     """
     label = f"value for column {name}"
     missing = source.isNull()
     if isinstance(source_type, (T.DoubleType, T.FloatType)):
         missing = missing | F.isnan(source)
     if source_type == target_type:
-        return fail_if(missing, source, f"null {label}")
+        return fail_if(missing, source, f"null or NaN {label}")
 
     if isinstance(source_type, T.StringType):
         if isinstance(target_type, T.TimestampNTZType):
@@ -64,7 +64,7 @@ def checked_value(source: Column, name: str, source_type: T.DataType, target_typ
         if isinstance(target_type, (T.DoubleType, T.FloatType)):
             value = source.try_cast(target_type)
             msg = F.concat(F.lit(f"text is not a number {label}: "), F.coalesce(source, F.lit("NULL")))
-            return fail_if(missing | value.isNull(), value, msg)
+            return fail_if(missing | value.isNull() | F.isnan(value), value, msg)
         raise TypeError(f"cannot insert text into {target_type.simpleString()} column {name}")
 
     if isinstance(source_type, (T.DoubleType, T.FloatType)) and isinstance(target_type, T.LongType):

@@ -44,6 +44,7 @@ def test_insert_by_position_converts_and_checks(spark, scratch):
         ("1", None, "1", "2020-01-01 00:00:00"),
         ("1", "a", "one", "2020-01-01 00:00:00"),
         ("1", "a", "1", "2020-01-01"),
+        ("1", "a", "NaN", "2020-01-01 00:00:00"),
     ],
 )
 def test_wrong_values_fail_and_leave_the_table_empty(spark, scratch, row):
