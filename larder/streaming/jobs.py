@@ -120,9 +120,9 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 16)
 
     The table is partitioned into ``buckets`` hash buckets of the key, and
     only the buckets holding a changed key are rewritten: their rows minus
-    the changed keys, plus the new rows.  The merged buckets are staged, then
-    swapped in with dynamic partition overwrite, so a replayed batch yields
-    the same table.  Each key is stored once.  ``buckets`` fixes the table's
+    the changed keys, plus the new rows.  The merged buckets are staged (the
+    table cannot be overwritten while it is read), then swapped in with
+    dynamic partition overwrite, so a replayed batch yields the same table.  Each key is stored once.  ``buckets`` fixes the table's
     layout and the number of tasks that rewrite it; size it so one bucket
     holds about a gigabyte, and keep it for the table's life.
     """
@@ -138,15 +138,16 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 16)
             existing = spark.read.parquet(data).filter(F.col(BUCKET_COLUMN).isin(touched))
         except AnalysisException:
             existing = None
-        merged = changed
-        if existing is not None:
+        if existing is None:
+            source = changed.repartition(BUCKET_COLUMN)
+        else:
             keys = changed.select(F.col(key).alias("_changed_key"))
             kept = existing.join(keys, existing[key].eqNullSafe(keys["_changed_key"]), "left_anti")
             merged = kept.unionByName(changed)
-        merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+            merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+            source = spark.read.parquet(staging)
         (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
+            source.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
             .parquet(data)
