@@ -115,6 +115,16 @@ def read_latest(spark: SparkSession, changes_dir: str, key: str) -> DataFrame:
     return latest.select(key, *[F.col(f"_row.{f}").alias(f) for f in fields])
 
 
+def compact_latest(spark: SparkSession, changes_dir: str, key: str, out_dir: str) -> DataFrame:
+    """Write the current table behind a change log as Parquet and return it.
+
+    Readers of the compacted copy no longer merge every batch's changes; run
+    it as often as reads need, while the stream keeps appending changes.
+    """
+    read_latest(spark, changes_dir, key).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 16) -> None:
     """Insert or replace ``batch``'s rows by ``key`` in a Parquet table.
 
@@ -252,6 +262,7 @@ def start_scoring(
 __all__ = [
     "file_stream",
     "read_batches",
+    "compact_latest",
     "read_latest",
     "read_upserted",
     "start_dump_ingest",

@@ -77,6 +77,8 @@ def test_stream_word_count(spark, scratch):
     lines = spark.createDataFrame([(v,) for c in chunks for v in c], "value string")
     got = jobs.read_latest(spark, f"{scratch}/changes", "word")
     assert _rows(got) == _rows(text.count_words(lines))
+    compacted = jobs.compact_latest(spark, f"{scratch}/changes", "word", f"{scratch}/compacted")
+    assert _rows(compacted) == _rows(text.count_words(lines))
 
 
 def test_stream_scoring_matches_batch_model(spark, scratch):
