@@ -17,6 +17,9 @@ Sub-packages:
 * ``plans``      - whole jobs: subset building, ingest, training, and the
   catalogue jobs that run them over a folder of tables.
 * ``streaming``  - Structured Streaming versions of ingest and running counts.
+
+``python -m larder --list`` lists the catalogue jobs; ``python -m larder JOB
+TABLES`` runs one over a folder of tables.
 """
 
 __version__ = "0.1.0"
