@@ -119,3 +119,25 @@ def test_k_sweep_reports_each_k(spark):
     out = k_sweep(spark, _products(spark), ks=range(2, 5)).orderBy("k").collect()
     assert [r.k for r in out] == [2, 3, 4]
     assert max(out, key=lambda r: r.silhouette).k == 3
+
+
+def test_ingest_stores_rows_sorted_by_code(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = [_subset_row(str(code)) for code in (50, 7, 7, 900, 3, 12, 640, 5, 88, 1)]
+    path = _subset_file(spark, scratch, rows)
+    tables = CatalogTables(f"sorted_{uuid.uuid4().hex[:8]}")
+    location = f"{scratch}/db-sorted"
+    assert ingest_subset(spark, path, tables, location=location) is True
+    files = sorted(glob.glob(f"{location}/**/*.parquet", recursive=True))
+    ranges = []
+    for f in files:
+        codes = pq.read_table(f, columns=["code"]).column("code").to_pylist()
+        if codes:
+            assert codes == sorted(codes)
+            ranges.append((codes[0], codes[-1]))
+    ranges.sort()
+    assert all(hi1 <= lo2 for (_, hi1), (lo2, _) in zip(ranges, ranges[1:]))
+    assert sorted(r.code for r in spark.table(tables.product_table).collect()) == [1, 3, 5, 7, 7, 12, 50, 88, 640, 900]
