@@ -85,12 +85,16 @@ def _products(spark):
     return spark.createDataFrame(rows, "code bigint, " + ", ".join(f"{c} double" for c in FEATURES))
 
 
-def test_training_appends_each_run(spark, scratch):
+def test_training_appends_each_run(spark, scratch, caplog):
+    import logging
+
     tables = CatalogTables(f"train_{uuid.uuid4().hex[:8]}")
     ensure_tables(spark, tables, location=f"{scratch}/db")
     df = _products(spark)
-    run = train_product_clusters(df, tables.prediction_table, k=3)
+    with caplog.at_level(logging.INFO, logger="larder.plans.training"):
+        run = train_product_clusters(df, tables.prediction_table, k=3)
     assert run.silhouette > 0.9
+    assert f"silhouette={run.silhouette:.6f}" in caplog.text
     train_product_clusters(df, tables.prediction_table, k=3)
     stored = spark.table(tables.prediction_table).collect()
     assert len(stored) == 180
