@@ -35,6 +35,14 @@ def test_tsv_gzip_round_trip_is_lossless(spark, scratch):
     assert got["3001 "] == "" and got["x"] is None
     x = {r.code: r.x for r in back.collect()}
     assert math.copysign(1.0, x["émoji 🍎"]) == -1.0 and x["q"] == 0.1 + 0.2
+    import glob
+    import gzip
+
+    parts = glob.glob(f"{path}/*.gz")
+    assert parts
+    for part in parts:
+        with gzip.open(part, "rt", encoding="utf-8") as fh:
+            assert fh.readline() == "code\tname\tx\tflag\n"
 
 
 def test_csv_round_trip_overwrites(spark, scratch):
