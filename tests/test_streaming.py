@@ -79,6 +79,10 @@ def test_stream_word_count(spark, scratch):
     assert _rows(got) == _rows(text.count_words(lines))
     compacted = jobs.compact_latest(spark, f"{scratch}/changes", "word", f"{scratch}/compacted")
     assert _rows(compacted) == _rows(text.count_words(lines))
+    changes = spark.read.parquet(f"{scratch}/changes")
+    last = changes.agg({"batch_id": "max"}).first()[0]
+    emitted = {r.word: r["count"] for r in changes.filter(changes.batch_id == last).collect()}
+    assert emitted == {"a\tb": 1, "c": 1}
 
 
 def test_stream_scoring_matches_batch_model(spark, scratch):
