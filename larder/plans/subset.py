@@ -41,7 +41,9 @@ def clean_columns(df: DataFrame, carry: list[str] = ()) -> tuple[DataFrame, list
     selected = select_id_and_numeric_columns(data)
     counts, rows = missing_counts(selected)
     kept = [c for c in selected.columns if counts[c] < rows / 2.0]
-    clean = df.select(*carry, *kept).filter(~missing_condition(df, kept, "any"))
+    clean = df.select(*carry, *kept)
+    if kept:
+        clean = clean.filter(~missing_condition(df, kept, "any"))
     return clean, kept
 
 
@@ -55,8 +57,9 @@ def build_subset(
 ) -> DataFrame:
     """Write a clean, fixed-size product sample as a headed CSV file set.
 
-    ``dump_with_position`` is the dump with stored positions (see
-    ``catalog.load_with_position``).  Steps: the first ``head`` rows in
+    ``dump_with_position`` is the dump with its stored order (see
+    ``catalog.load_with_position`` for Parquet, ``catalog.with_scan_order``
+    for text files such as gzipped TSV).  Steps: the first ``head`` rows in
     stored order; cleaning as in ``clean_columns`` judged on those rows;
     exactly ``n`` rows drawn by seed, keyed on the stored position so the
     draw does not depend on partitioning; readable times; CSV output that

@@ -23,3 +23,11 @@ def test_sparse_pruning_of_an_empty_table_keeps_nothing(spark):
     empty = spark.createDataFrame([], "a double, b string")
     assert cleaning.drop_sparse_columns(empty).columns == []
     assert cleaning.drop_incomplete_rows(empty).count() == 0
+
+
+def test_cleaning_when_every_column_is_sparse(spark):
+    from larder.plans.subset import clean_columns
+
+    df = spark.createDataFrame([(None, None), (1.0, None), (None, 2.0)], "a double, b double")
+    clean, kept = clean_columns(df)
+    assert kept == [] and clean.count() == 3 and clean.columns == []
