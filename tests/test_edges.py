@@ -28,6 +28,8 @@ def test_sparse_pruning_of_an_empty_table_keeps_nothing(spark):
 def test_cleaning_when_every_column_is_sparse(spark):
     from larder.plans.subset import clean_columns
 
-    df = spark.createDataFrame([(None, None), (1.0, None), (None, 2.0)], "a double, b double")
+    df = spark.createDataFrame(
+        [(None, None, None), ("1", None, None), (None, "x", 2.0)], "code string, product_name string, a double"
+    )
     clean, kept = clean_columns(df)
     assert kept == [] and clean.count() == 3 and clean.columns == []
