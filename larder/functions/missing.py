@@ -23,10 +23,10 @@ def is_missing(name: str, data_type: T.DataType) -> Column:
 
 def missing_condition(df: DataFrame, names: list[str], how: str = "any") -> Column:
     """True when any (or, with ``how='all'``, every) named column is missing."""
+    if how not in ("any", "all"):
+        raise ValueError(f"how must be 'any' or 'all', not {how!r}")
     types = {f.name: f.dataType for f in df.schema.fields}
     flags = [is_missing(n, types[n]) for n in names]
     if how == "any":
-        return reduce(lambda a, b: a | b, flags)
-    if how == "all":
-        return reduce(lambda a, b: a & b, flags)
-    raise ValueError(f"how must be 'any' or 'all', not {how!r}")
+        return reduce(lambda a, b: a | b, flags, F.lit(False))
+    return reduce(lambda a, b: a & b, flags, F.lit(True))
