@@ -44,8 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name in sorted(jobs):
-            doc = (inspect.getdoc(jobs[name]) or "").splitlines()
-            print(f"{name:36s} {doc[0] if doc else ''}")
+            summary = " ".join((inspect.getdoc(jobs[name]) or "").split("\n\n")[0].split())
+            print(f"{name:36s} {summary}")
         return 0
     if not args.tables:
         parser.error("TABLES is required")
