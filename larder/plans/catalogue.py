@@ -11,6 +11,8 @@ returns; tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +38,8 @@ from larder.sources.catalog import FILE_COLUMN, ROW_COLUMN, load, load_with_posi
 from larder.sources.files import read_csv, write_csv
 from larder.sources.tables import write_sorted
 
+log = logging.getLogger(__name__)
+
 CATALOGUE_TABLES = ["food_dump", "food_products", "product_subset", "word_lines"]
 
 _DUMP_NUMERIC = [
@@ -298,6 +302,7 @@ def dump_to_typed_products(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "typed-dump")
     products.typed_products(dump).write.mode("overwrite").parquet(f"{run}/products")
     products.quarantined_rows(dump).write.mode("overwrite").parquet(f"{run}/quarantine")
+    log.info("typed rows in %s/products, quarantined rows in %s/quarantine", run, run)
     return spark.read.parquet(f"{run}/products")
 
 
