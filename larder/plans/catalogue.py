@@ -249,6 +249,7 @@ def subset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'subset-csv')}/subset"
     write_csv(subset, path)
     write_csv(subset, path)
+    log.info("subset CSV in %s", path)
     return read_csv(spark, path, schema=subset.schema)
 
 
@@ -259,6 +260,7 @@ def write_sorted_by_code(spark: SparkSession, root: str) -> DataFrame:
     """Store the product table in files sorted by code with disjoint ranges."""
     path = f"{new_run_dir(spark, 'sorted-products')}/products"
     write_sorted(load(spark, root, "food_products"), path, "code")
+    log.info("products sorted by code in %s", path)
     return spark.read.parquet(path)
 
 
@@ -270,12 +272,14 @@ def build_product_subset(
 ) -> DataFrame:
     """Clean, fixed-size sample of the dump head, written as a headed CSV."""
     path = f"{new_run_dir(spark, 'subset')}/subset.csv"
+    log.info("subset sample goes to %s", path)
     return build_subset(spark, load_with_position(spark, root, "food_dump"), path, head, n, seed)
 
 
 def clean_full_dump(spark: SparkSession, root: str) -> DataFrame:
     """The subset cleaning over every dump row, written as a Parquet table."""
     path = f"{new_run_dir(spark, 'clean-dump')}/clean"
+    log.info("clean dump goes to %s", path)
     return clean_dump(spark, load(spark, root, "food_dump"), path)
 
 
