@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import mixing
+from larder.llm import mixing, sharding
 from larder.llm.words import count_characters, word_count
 from larder.sources.catalog import load
 
 MIX_WEIGHTS = (5, 2, 1)
+SHARDS = 8
 
 
 def clean_share(text: str = "text") -> Column:
@@ -28,3 +29,12 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count("text").alias("words"), clean_share().alias("quality"), F.xxhash64("text").alias("digest"))
     mixed = mixing.mix_sources(sized, MIX_WEIGHTS, size=F.col("words"), quality=F.col("quality"), identity=["doc_id", "digest"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Put the documents into 8 shards of near-equal bytes, equal texts together.
+
+    One row per document: doc_id, size, text_crc32, law, shard, slot, grown_shard.
+    """
+    placed = sharding.shard_documents(load(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
