@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import mixing, sharding
+from larder.llm import decontamination, mixing, quality, sharding, unit_dedup
 from larder.llm.words import count_characters, word_count
 from larder.sources.catalog import load
 
@@ -38,3 +38,34 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     placed = sharding.shard_documents(load(spark, root, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place of each passage.
+
+    One row per passage: doc_id, item_id, start, length, edits.
+    """
+    return decontamination.find_benchmark_passages(load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def find_repeated_units(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and long sentences that an earlier document already has.
+
+    One row per removed unit: doc_id, start, length, first_doc_id.
+    """
+    return unit_dedup.repeated_units(load(spark, root, "documents"))
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Documents that people judged good and harmless."""
+    return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and keep those that read like trusted text.
+
+    One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept, score.
+    """
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")

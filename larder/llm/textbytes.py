@@ -37,11 +37,16 @@ class _Powers:
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
+    @staticmethod
+    def _powers_of(base: int, size: int) -> np.ndarray:
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint64)
+
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, CHUNK_BYTES + 1)
-            self.up = np.concatenate(([1], np.full(size - 1, _BASE, np.uint64))).astype(np.uint64).cumprod(dtype=np.uint64)
-            self.down = np.concatenate(([1], np.full(size - 1, _BASE_INVERSE, np.uint64))).astype(np.uint64).cumprod(dtype=np.uint64)
+            self.up, self.down = self._powers_of(_BASE, size), self._powers_of(_BASE_INVERSE, size)
         return self.up, self.down
 
 
