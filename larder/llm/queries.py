@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, mixing, quality, sharding, unit_dedup
+from larder.llm import decontamination, mixing, quality, sharding, substrings, unit_dedup
 from larder.llm.words import count_characters, word_count
 from larder.sources.catalog import load
 
@@ -69,3 +69,12 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = load(spark, root, "documents").select("doc_id", "text")
     return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")
+group_near_duplicates = extract_main_text = encode_documents = find_near_duplicate_lines = None
+
+
+def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Cut strings of 200 bytes that occur at any other place out of all documents.
+
+    One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
+    """
+    return substrings.remove_repeats(load(spark, root, "documents")).drop("kept")
