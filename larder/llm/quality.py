@@ -26,14 +26,18 @@ TRUSTED_LIMIT = 20_000
 
 
 def ngram_buckets(words: Column) -> Column:
-    """Buckets of the endings of words and of pairs of neighbouring endings."""
-    return F.transform(
-        F.array(F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))),
-        lambda ends: F.concat(
-            F.transform(ends, _bucket),
-            F.transform(F.filter(F.zip_with(ends, F.slice(ends, 2, F.greatest(F.size(ends), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))), lambda h: h.isNotNull()), _bucket),
-        ),
-    )[0]
+    """Buckets of the endings of words and of pairs of neighbouring endings.
+
+    The last word is paired with the end of the text, so there are two n-grams
+    for each word.
+    """
+    ends = F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
+    return F.transform(F.array(ends), lambda e: F.concat(F.transform(e, _bucket), F.zip_with(e, _after(e, 1), lambda a, b: _bucket(F.xxhash64(a, b)))))[0]
+
+
+def _after(values: Column, steps: int) -> Column:
+    """An array without its first elements."""
+    return F.slice(values, steps + 1, F.size(values))
 
 
 def _bucket(h: Column) -> Column:
@@ -56,14 +60,14 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     if good:
         for r in counts:
             ratios[r["bucket"]] = math.log((r["good"] + 0.5) / (good + 0.5 * BUCKETS)) - math.log((r["all"] + 0.5) / (total + 0.5 * BUCKETS))
-    return docs.sparkSession.createDataFrame([(0, ratios)], "k int, ratios array<double>")
+    return docs.sparkSession.createDataFrame([(0, ratios)], "k long, ratios array<double>")
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """Number of words inside windows that occur twice or more in the text."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - window + 1)).otherwise(F.array().cast("array<int>"))
+    """Number of words inside windows that occur twice or more in the text.
 
+    ``window`` must be a power of two.
+    """
     def add_window(seen: Column, i: Column) -> Column:
         """Count the words of the window at i that no earlier window covers."""
         fresh = F.least(F.lit(window), i + window - seen["end"])
@@ -74,16 +78,25 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         return F.transform(F.array(ordered), _covered_by_repeats)[0]
 
     def _covered_by_repeats(ordered: Column) -> Column:
-        following = F.slice(ordered, 2, F.size(ordered))
-        pairs = F.zip_with(ordered, following, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+        pairs = F.zip_with(ordered, _after(ordered, 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
         places = F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
         nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
         return F.aggregate(places, nothing, add_window, lambda seen: seen["n"])
 
-    windows = F.transform(F.array(hashes), lambda hs: F.transform(starts, lambda i: F.xxhash64(F.slice(hs, i, window))))[0]
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    span = 1
+    while span < window:
+        hashes = _joined(hashes, span)
+        span *= 2
+    windows = F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
     return F.transform(F.array(windows), lambda ws: F.when(F.size(F.array_distinct(ws)) == F.size(ws), 0).otherwise(covered(ws)))[0].cast("long")
 
 
+def _joined(hashes: Column, span: int) -> Column:
+    """Hashes of stretches of twice ``span`` words from those of ``span`` words."""
+    return F.transform(F.array(hashes), lambda h: F.zip_with(h, _after(h, span), lambda a, b: F.xxhash64(a, b)))[0]
+
+
 def repeated_lines(text: str) -> Column:
     """Number of lines with a word that equal an earlier line of the text."""
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -100,7 +113,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     """
     ratios = fit_ratios(docs, trusted)
     words = F.col("_words")
-    counted = docs.withColumn("_words", split_words("text")).withColumn("_k", F.lit(0)).join(F.broadcast(ratios), F.col("_k") == F.col("k"))
+    counted = docs.withColumn("_words", split_words("text")).withColumn("_k", F.pmod(F.xxhash64("doc_id"), F.lit(1))).join(F.broadcast(ratios), F.col("_k") == F.col("k"))
     scored = counted.withColumns(
         {
             "n_words": F.size(words).cast("long"),
@@ -108,10 +121,10 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
             "n_symbols": count_characters("text", "#*$%&|<>"),
             "n_dup_lines": repeated_lines("text"),
             "n_repeat_words": repeated_words(words),
-            "_sum": F.aggregate(ngram_buckets(words), F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")), lambda acc, b: F.struct((acc["s"] + F.col("ratios")[b]).alias("s"), (acc["n"] + 1).alias("n"))),
+            "_sum": F.aggregate(ngram_buckets(words), F.lit(0.0), lambda total, b: total + F.col("ratios")[b]),
         }
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    score = F.when(F.col("_sum.n") > 0, F.col("_sum.s") / F.col("_sum.n")).otherwise(0.0)
+    score = F.when(F.col("n_words") > 0, F.col("_sum") / (2 * F.col("n_words"))).otherwise(0.0)
     judged = scored.withColumns({"base_failed": failed, "score": score})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_words", "_k", "k", "ratios", "_sum")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, mixing, quality, sharding, substrings, unit_dedup
+from larder.llm import decontamination, mixing, near_dedup, quality, sharding, substrings, unit_dedup
 from larder.llm.words import count_characters, word_count
 from larder.sources.catalog import load
 
@@ -69,7 +69,7 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = load(spark, root, "documents").select("doc_id", "text")
     return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")
-group_near_duplicates = extract_main_text = encode_documents = find_near_duplicate_lines = None
+extract_main_text = encode_documents = find_near_duplicate_lines = None
 
 
 def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +78,11 @@ def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
     return substrings.remove_repeats(load(spark, root, "documents")).drop("kept")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share at least 85% of their 3-word shingles.
+
+    One row per document: doc_id, n_shingles, component_id, kept.
+    """
+    return near_dedup.group_near_duplicates(load(spark, root, "documents"), words=3, similarity=0.85)
