@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, mixing, near_dedup, quality, sharding, substrings, unit_dedup
+from larder.llm import decontamination, main_text, mixing, near_dedup, quality, sharding, substrings, unit_dedup
 from larder.llm.words import count_characters, word_count
 from larder.sources.catalog import load
 
@@ -69,7 +69,7 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = load(spark, root, "documents").select("doc_id", "text")
     return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")
-extract_main_text = encode_documents = find_near_duplicate_lines = None
+encode_documents = find_near_duplicate_lines = None
 
 
 def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +86,8 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     One row per document: doc_id, n_shingles, component_id, kept.
     """
     return near_dedup.group_near_duplicates(load(spark, root, "documents"), words=3, similarity=0.85)
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page; page_id, url, text, n_chars."""
+    return main_text.extract_main_text(load(spark, root, "pages").select("page_id", "url", "html"))
