@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, main_text, mixing, near_dedup, quality, sharding, substrings, unit_dedup
+from larder.llm import decontamination, line_dedup, main_text, mixing, near_dedup, quality, sharding, substrings, token_files, unit_dedup
 from larder.llm.words import count_characters, word_count
+from larder.session import new_run_dir
 from larder.sources.catalog import load
 
 MIX_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 
 
 def clean_share(text: str = "text") -> Column:
@@ -69,7 +74,6 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = load(spark, root, "documents").select("doc_id", "text")
     return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")
-encode_documents = find_near_duplicate_lines = None
 
 
 def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +95,31 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Extract the article of every web page; page_id, url, text, n_chars."""
     return main_text.extract_main_text(load(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def encode_corpus(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write documents as token files in the shared folder and read them back.
+
+    The tokenizer is looked up in the folder, by default that in TOKENIZER_DIR.
+    """
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    path = f"{new_run_dir(docs.sparkSession, 'tokens')}/records"
+    token_files.write_token_files(docs, path, os.path.join(folder, VOCABULARY), END_ID)
+    return token_files.read_token_files(docs.sparkSession, path)
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document and describe what its token files hold.
+
+    One row per document: doc_id, start, n_tokens, ids_crc32.
+    """
+    return encode_corpus(load(spark, root, "documents"))
+
+
+def find_near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that an earlier line says exactly or but for one edit.
+
+    One row per repeated line: doc_id, line_no, first_doc_id, first_line_no,
+    distance.
+    """
+    return line_dedup.repeated_lines(load(spark, root, "documents"))
