@@ -59,7 +59,7 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratios = [0.0] * BUCKETS
     if good:
         for r in counts:
-            ratios[r["bucket"]] = math.log((r["good"] + 0.5) / (good + 0.5 * BUCKETS)) - math.log((r["all"] + 0.5) / (total + 0.5 * BUCKETS))
+            ratios[r["bucket"]] = math.log((r["good"] + 0.5) / (good + 0.5 * len(counts))) - math.log((r["all"] + 0.5) / (total + 0.5 * len(counts)))
     return docs.sparkSession.createDataFrame([(0, ratios)], "k long, ratios array<double>")
 
 
