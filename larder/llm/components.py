@@ -21,13 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     path.
     """
     edges = cut_lineage(_ordered(edges))
+    before = None
     while True:
         large = _star(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), larger_only=True)
         small = cut_lineage(_star(large, larger_only=False))
-        before, after = _fingerprint(edges), _fingerprint(small)
-        edges = small
+        edges, after = small, _fingerprint(small)
         if before == after:
             break
+        before = after
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

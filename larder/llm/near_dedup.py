@@ -115,7 +115,8 @@ def _confirmed_links(members: DataFrame, docs: DataFrame, words: int, similarity
         links = spanning_links(sets, signatures, similarity, needed)
         return pa.table({"a": pa.array([int(nodes[i]) for i, _ in links], pa.int64()), "b": pa.array([int(nodes[j]) for _, j in links], pa.int64())})
 
-    return dealt.groupBy("component", "low", "high").applyInArrow(confirm, "a long, b long")
+    pair = ["component", "low", "high"]
+    return dealt.repartition(*pair).groupBy(*pair).applyInArrow(confirm, "a long, b long")
 
 
 def spanning_links(sets: list[np.ndarray], signatures: np.ndarray, similarity: float, needed: int) -> list[tuple[int, int]]:
