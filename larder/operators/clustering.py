@@ -23,18 +23,16 @@ from larder.operators.features import feature_pipeline
 from larder.schema import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
 
 
-def spread_for_iterations(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    Iterative fits pass over the same cached rows many times and are
-    CPU-bound; a small file read as a few splits would keep most cores idle.
-    Larger inputs already have more partitions than cores and are left as
-    they are.
+def spread_for_iterations(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` over a set number of partitions, by default the session's
+    ``spark.sql.shuffle.partitions``.
+
+    Iterative fits pass over the same cached rows many times and are CPU-bound;
+    a small file read as a few splits would keep most cores idle.  The start of
+    k-means depends on how rows are partitioned, so the number follows neither
+    the cores nor the input: equal settings give equal clusters on any machine.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _elements(features_col: str, dims: int) -> list[Column]:

@@ -175,11 +175,13 @@ def approx_quantiles(
 
 
 def approx_distinct_by(
-    df: DataFrame, key: str, column: str, relative_error: float = 0.01, out: str = "est_distinct"
+    df: DataFrame, key: str, column: str, relative_error: float = 0.02, out: str = "est_distinct"
 ) -> DataFrame:
-    """Per ``key`` group, a HyperLogLog++ estimate of distinct ``column`` values.
+    """Per ``key`` group, a HyperLogLog estimate of distinct ``column`` values.
 
     Sketches are built map-side and merged, so a group holding a large share
     of the rows costs one small sketch per task, not a shuffle of its rows.
+    The sketch of a group with few values is as small as its values.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(column, rsd=relative_error).alias(out))
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_error))))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)).alias(out))

@@ -12,6 +12,9 @@ from larder.sources.catalog import BLOCK_COLUMN, FILE_COLUMN, ROW_COLUMN, SEQ_CO
 # Largest number of file offsets broadcast to every task by head_rows.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Largest number of files named in the scan's filter by head_rows.
+FILE_FILTER_LIMIT = 1_000
+
 # Largest number of rows one task sorts when an exact sample is cut.
 BAND_ROW_LIMIT = 100_000
 
@@ -48,6 +51,9 @@ def head_rows(df: DataFrame, n: int, position_col: str = "row_position") -> Data
     if len(first) <= BROADCAST_ROW_LIMIT:
         spark = df.sparkSession
         small = spark.createDataFrame(first, offsets.schema) if first else offsets.limit(0)
+        files = sorted({row[FILE_COLUMN] for row in first})
+        if len(files) <= FILE_FILTER_LIMIT:  # lets the scan skip all other files
+            df = df.filter(F.col(FILE_COLUMN).isin(files))
         positioned = df.join(F.broadcast(small), units, "inner")
     else:
         positioned = df.join(offsets, units, "inner")
@@ -60,7 +66,7 @@ def head_rows(df: DataFrame, n: int, position_col: str = "row_position") -> Data
 def _unit_hash(seed: int, keys: list[str]) -> F.Column:
     """A value in [0, 1) drawn from the 64-bit hash of the seed and keys."""
     h = F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in keys])
-    return h.cast("double") / F.lit(2.0**64) + F.lit(0.5)
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(2.0**53)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, keys: list[str]) -> DataFrame:
@@ -101,4 +107,6 @@ def sample_exact(df: DataFrame, n: int, seed: int, keys: list[str]) -> DataFrame
             lo, below, band = mid, below + lower, band - lower
     inside = marked.filter((u >= F.lit(lo)) & (u < F.lit(hi)))
     chosen = inside.orderBy(u, *[F.col(f"`{k}`") for k in keys]).limit(n - below)
-    return marked.filter(u < F.lit(lo)).unionByName(chosen).drop("_u")
+    if below:
+        chosen = marked.filter(u < F.lit(lo)).unionByName(chosen)
+    return chosen.drop("_u")

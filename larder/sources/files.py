@@ -116,6 +116,7 @@ def read_csv_missing_tokens(
         ]
     )
     whole = r"^[+-]?[0-9]+$"
+    decimal = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     checks = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")
@@ -124,7 +125,7 @@ def read_csv_missing_tokens(
             F.count_if(col.isNotNull() & ~(col.rlike(whole) & col.try_cast("bigint").isNotNull())).alias(
                 f"{c}__not_whole"
             ),
-            F.count_if(col.isNotNull() & col.try_cast("double").isNull()).alias(f"{c}__not_number"),
+            F.count_if(col.isNotNull() & ~(col.rlike(decimal) & col.try_cast("double").isNotNull())).alias(f"{c}__not_number"),
         ]
     counts = cleaned.agg(*checks).first().asDict()
     typed = []
