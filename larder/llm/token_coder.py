@@ -2,10 +2,10 @@
 
 Ids are cut into blocks that are coded on their own: every block starts with a
 fresh model and carries a checksum.  Three predictions are mixed for each id: what
-followed the last two ids before, what followed the last one, and how often ids
-occur at all (by high and low byte).  The first two get as much probability as
-their hit rate in this block has earned; the rest goes to the third.  The mixture
-drives a range coder.
+followed the last two ids before, what followed the last one, and how often ids of
+a similar number occur at all.  Each gets the share of probability that it has
+earned in this block so far, counted apart for places where the first two agree.
+The mixture drives a range coder.
 
 All blocks of a record are coded in step, one id of each at a time, so the work is
 done by NumPy on long rows.
@@ -18,58 +18,67 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 4096
-MAGIC = b"TIDS1\0"
-_TOTAL_BITS = 16
-_TOTAL = 1 << _TOTAL_BITS
+BLOCK_IDS = 2048
+MAGIC = b"TIDS2\0"
+_SHARE_BITS = 9
+_SHARES = 1 << _SHARE_BITS
 _CONTEXTS = 1 << 10
-_REFRESH = 128
-_FLOOR, _DIGIT = np.int64(1 << 32), np.int64(16)
+_FIRST_REFRESHES, _REFRESH = (16, 64), 256
+_FLOOR = np.int64(1 << 32)
+
+# Symbols 0 and 1 say that the order-2 or the order-1 prediction is right.  The
+# others are classes of ids: two for each number of binary digits, told apart by
+# the second digit.  The digits after it are coded as they are.
+_CLASS_BITS = np.maximum(np.arange(32) // 2 - 1, 0)
+_CLASS = np.repeat(np.arange(2, 34), 1 << _CLASS_BITS)
+_BITS = np.concatenate(([0, 0], _CLASS_BITS))
+_BASE = np.concatenate(([0, 0], np.cumsum(1 << _CLASS_BITS) - (1 << _CLASS_BITS)))
+_SYMBOLS = len(_BITS)
 
 
 class _Model:
-    """The state of all blocks of a record, one row each."""
-
-    def __init__(self, blocks: int) -> None:
-        self.rows = np.arange(blocks)
-        self.guess = [np.full(blocks * _CONTEXTS, -1, np.int32) for _ in range(2)]
-        self.hits = [np.ones(blocks, np.int64) for _ in range(2)]
-        self.tries = [np.full(blocks, 4, np.int64) for _ in range(2)]
-        self.counts = [np.ones((blocks, 256), np.int32) for _ in range(2)]
-        self.sums = [np.zeros((blocks, 257), np.int64) for _ in range(2)]
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
-        self.step = 0
-
-    def predict(self) -> None:
-        """Set both guesses, their weights and the scale of what is left."""
-        if self.step % _REFRESH == 0:
-            for counts, sums in zip(self.counts, self.sums):
-                np.cumsum(counts, 1, out=sums[:, 1:])
-                sums[:, 1:] = sums[:, 1:] * (_TOTAL // 4 - 256) // sums[:, -1:] + np.arange(1, 257)
-        base = self.rows * _CONTEXTS
-        self.places = [base + ((self.last * 40503 + self.before * 30011) >> 3) % _CONTEXTS, base + (self.last * 40503 >> 2) % _CONTEXTS]
-        self.guesses = [g[p] for g, p in zip(self.guess, self.places)]
-        known = [g >= 0 for g in self.guesses]
-        known[1] &= self.guesses[1] != self.guesses[0]
-        self.known = known
-        self.weights = [(h * (_TOTAL * 3 // 8) // t) * k for h, t, k in zip(self.hits, self.tries, known)]
-
-    def learn(self, ids: np.ndarray) -> None:
-        for guess, place, guessed, known, hits, tries in zip(self.guess, self.places, self.guesses, self.known, self.hits, self.tries):
-            hits += known & (guessed == ids)
-            tries += known
-            guess[place] = ids
-        self.counts[0][self.rows, ids >> 8] += 24
-        self.counts[1][self.rows, ids & 255] += 24
+    """The state of all blocks of a record, side by side."""
+
+    def __init__(self, blocks: int, steps: int) -> None:
+        self.guess = [np.zeros(blocks * _CONTEXTS, np.uint16) for _ in range(2)]
+        self.base = np.arange(blocks) * _CONTEXTS
+        self.table_base = np.arange(blocks) * 2
+        self.counts = np.tile(np.concatenate(([8, 4], np.ones(_SYMBOLS - 2, np.int64))), (blocks * 2, 1))
+        self.seen = np.zeros((steps, blocks), np.int32)
+        self.last = self.before = np.zeros(blocks, np.int64)
+        self.step = self.counted = 0
+        self._share_out()
+
+    def _share_out(self) -> None:
+        """Set the shares of all symbols, at least one each, from their counts."""
+        sums = np.cumsum(self.counts, 1)
+        ends = sums * (_SHARES - _SYMBOLS) // sums[:, -1:] + np.arange(1, _SYMBOLS + 1)
+        self.width = np.diff(ends, axis=1, prepend=0)
+        self.start = (ends - self.width).reshape(-1)
+        self.width = self.width.reshape(-1)
+
+    def predict(self) -> bool:
+        """Set both guesses; tells whether the shares have changed."""
+        changed = self.step in _FIRST_REFRESHES or (self.step > 0 and self.step % _REFRESH == 0)
+        if changed:
+            new = self.seen[self.counted : self.step].reshape(-1)
+            self.counts += np.bincount(new, minlength=self.counts.size).reshape(self.counts.shape) * 4
+            self.counted = self.step
+            self._share_out()
+        mixed = self.last * 40503
+        self.places = self.base + ((mixed + self.before * 30011) >> 3 & _CONTEXTS - 1), self.base + (mixed >> 2 & _CONTEXTS - 1)
+        self.guesses = self.guess[0].take(self.places[0]), self.guess[1].take(self.places[1])
+        self.table = self.table_base + (self.guesses[0] == self.guesses[1])
+        return changed
+
+    def learn(self, ids: np.ndarray, entry: np.ndarray) -> None:
+        self.guess[0][self.places[0]] = ids
+        self.guess[1][self.places[1]] = ids
+        self.seen[self.step] = entry
         self.before, self.last = self.last, ids
         self.step += 1
 
 
-# The high byte's alphabet fills a quarter of the range at four times its width
-# less what the guesses take, so widths stay whole numbers.
-
-
 def encode_ids(ids: np.ndarray) -> bytes:
     """Code ids below 65,536 as one record of independent blocks."""
     n = len(ids)
@@ -77,52 +86,44 @@ def encode_ids(ids: np.ndarray) -> bytes:
     grid = np.zeros((blocks, min(n, BLOCK_IDS)), np.int64)
     grid.reshape(-1)[:n] = ids
     columns = np.ascontiguousarray(grid.T)
-    model = _Model(blocks)
+    model = _Model(blocks, len(columns))
     low, span = np.zeros(blocks, np.int64), np.full(blocks, np.int64((1 << 48) - 1))
-    digits = np.zeros((2 * len(columns) + 3, blocks), np.int32)
-    used = np.zeros(blocks, np.int64)
-    rows = model.rows
-
-    def put(start: np.ndarray, width: np.ndarray) -> None:
-        nonlocal low, span
-        unit = span >> _TOTAL_BITS
-        low = low + start * unit
-        span = unit * width
+    digits = np.zeros((2 * len(columns) + 3) * blocks, np.int32)
+    place = np.arange(blocks)
+
+    def shift_out() -> None:
         small = np.flatnonzero(span < _FLOOR)
-        digits[used[small], small] = low[small] >> 32
-        used[small] += 1
-        low[small] = (low[small] & 0xFFFFFFFF) << 16
-        span[small] <<= 16
+        lows, places = low.take(small), place.take(small)
+        digits[places] = lows >> 32
+        place[small] = places + blocks
+        low[small] = (lows & 0xFFFFFFFF) << 16
+        span[small] = span.take(small) << 16
 
     for now in columns:
         model.predict()
-        first, second = model.weights
-        hit = [k & (g == now) for k, g in zip(model.known, model.guesses)]
-        missed = ~(hit[0] | hit[1])
-        high, lower = now >> 8, now & 255
-        scale = (_TOTAL - first - second) // (_TOTAL // 4)
-        sums = model.sums[0]
-        begin = sums[rows, high]
-        start = np.where(hit[0], 0, np.where(hit[1], first, first + second + begin * scale))
-        width = np.where(hit[0], first, np.where(hit[1], second, (sums[rows, high + 1] - begin) * scale))
-        put(start, width)
-        sums = model.sums[1]
-        begin = sums[rows, lower]
-        put(np.where(missed, begin * 4, 0), np.where(missed, (sums[rows, lower + 1] - begin) * 4, _TOTAL))
-        model.learn(now)
+        symbol = np.where(model.guesses[0] == now, 0, np.where(model.guesses[1] == now, 1, _CLASS.take(now)))
+        entry = model.table * _SYMBOLS + symbol
+        unit = span >> _SHARE_BITS
+        low += model.start.take(entry) * unit
+        span = model.width.take(entry) * unit
+        shift_out()
+        span >>= _BITS.take(symbol)
+        low += np.where(symbol > 1, now - _BASE.take(symbol), 0) * span
+        shift_out()
+        model.learn(now, entry)
     for _ in range(3):
-        digits[used, rows] = low >> 32
-        used += 1
+        digits[place] = low >> 32
+        place += blocks
         low = (low & 0xFFFFFFFF) << 16
-    digits = digits[: used.max(initial=0)]
+    used = place // max(blocks, 1)
+    digits = digits.reshape(-1, blocks)[: used.max()] if blocks else digits.reshape(0, 0)
     while (over := digits >> 16).any():
         digits &= 0xFFFF
         digits[:-1] += over[1:]
-    coded_rows = np.ascontiguousarray(digits.T.astype("<u2"))
-    coded = [row[:end].tobytes() for row, end in zip(coded_rows, used)]
+    coded = [row[:end].tobytes() for row, end in zip(np.ascontiguousarray(digits.T.astype("<u2")), used)]
     sizes = [min(BLOCK_IDS, n - k * BLOCK_IDS) for k in range(blocks)]
-    sums_of = [crc32(grid[k, : sizes[k]].astype("<u4").tobytes()) for k in range(blocks)]
-    head = b"".join(struct.pack("<III", size, len(c), s) for size, c, s in zip(sizes, coded, sums_of))
+    sums = [crc32(grid[k, : sizes[k]].astype("<u4").tobytes()) for k in range(blocks)]
+    head = b"".join(struct.pack("<III", size, len(c), s) for size, c, s in zip(sizes, coded, sums))
     return MAGIC + struct.pack("<I", blocks) + head + b"".join(coded)
 
 
@@ -137,55 +138,42 @@ def decode_ids(record: bytes) -> np.ndarray:
         return np.zeros(0, np.uint32)
     stream = np.concatenate((np.frombuffer(record, "<u2", offset=at + 12 * blocks).astype(np.int64), np.zeros(4, np.int64)))
     next_digit = (np.cumsum(heads[:, 1]) - heads[:, 1]) // 2
-    model = _Model(blocks)
-    rows = model.rows
+    steps = int(heads[:, 0].max())
+    model = _Model(blocks, steps)
     code = np.zeros(blocks, np.int64)
     for _ in range(3):
         code = code << 16 | stream[next_digit]
         next_digit += 1
     span = np.full(blocks, np.int64((1 << 48) - 1))
-    steps = int(heads[:, 0].max())
     columns = np.zeros((steps, blocks), np.int64)
 
-    def take(start: np.ndarray, width: np.ndarray, unit: np.ndarray) -> None:
-        nonlocal code, span
-        code = code - start * unit
-        span = unit * width
+    def shift_in() -> None:
         small = np.flatnonzero(span < _FLOOR)
-        code[small] = code[small] << 16 | stream[np.minimum(next_digit[small], len(stream) - 1)]
-        next_digit[small] += 1
-        span[small] <<= 16
-
-    def find(sums: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """Index of the interval that holds each value."""
-        flat, base = sums.reshape(-1), rows * 257
-        found = np.zeros(blocks, np.int64)
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            found += bit * (flat[base + found + bit] <= value)
-        return found
+        places = next_digit.take(small)
+        code[small] = code.take(small) << 16 | stream.take(places, mode="clip")
+        next_digit[small] = places + 1
+        span[small] = span.take(small) << 16
 
+    symbols = np.tile(np.arange(_SYMBOLS), blocks * 2)
+    symbol_at = np.repeat(symbols, model.width)
     for step in range(steps):
-        model.predict()
-        first, second = model.weights
-        unit = span >> _TOTAL_BITS
-        value = np.minimum(code // unit, _TOTAL - 1)
-        hit = [value < first, (value >= first) & (value < first + second)]
-        missed = ~(hit[0] | hit[1])
-        scale = (_TOTAL - first - second) // (_TOTAL // 4)
-        sums = model.sums[0]
-        high = find(sums, np.maximum(value - first - second, 0) // scale)
-        begin = sums[rows, high]
-        start = np.where(hit[0], 0, np.where(hit[1], first, first + second + begin * scale))
-        width = np.where(hit[0], first, np.where(hit[1], second, (sums[rows, high + 1] - begin) * scale))
-        take(start, width, unit)
-        unit = span >> _TOTAL_BITS
-        sums = model.sums[1]
-        lower = find(sums, np.minimum(code // unit, _TOTAL - 1) >> 2)
-        begin = sums[rows, lower]
-        take(np.where(missed, begin * 4, 0), np.where(missed, (sums[rows, lower + 1] - begin) * 4, _TOTAL), unit)
-        now = np.where(hit[0], model.guesses[0], np.where(hit[1], model.guesses[1], high << 8 | lower)).astype(np.int64)
+        if model.predict():
+            symbol_at = np.repeat(symbols, model.width)
+        unit = span >> _SHARE_BITS
+        # Quotients of numbers below 2**48 come out exact in floating point.
+        share = np.minimum((code / unit).astype(np.int64), _SHARES - 1)
+        symbol = symbol_at.take(model.table * _SHARES + share)
+        entry = model.table * _SYMBOLS + symbol
+        code -= model.start.take(entry) * unit
+        span = model.width.take(entry) * unit
+        shift_in()
+        span >>= _BITS.take(symbol)
+        rest = (code / span).astype(np.int64)
+        code -= rest * span
+        shift_in()
+        now = np.where(symbol == 0, model.guesses[0], np.where(symbol == 1, model.guesses[1], _BASE.take(symbol) + rest)) & 0xFFFF
         columns[step] = now
-        model.learn(now)
+        model.learn(now, entry)
     grid = np.ascontiguousarray(columns.T).astype("<u4")
     for k, (size, _, checksum) in enumerate(heads):
         if crc32(grid[k, :size].tobytes()) != checksum:
