@@ -57,8 +57,21 @@ def probed_keys(text: Column, length: Column, edits: int) -> list[Column]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.trim(F.translate("line", "\t\r\x0b\x0c", "    "))).filter("line <> ''")
-    return lines.withColumns({"digest": F.xxhash64("line"), "length": F.char_length("line")})
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).filter("line <> ''")
+    return lines.withColumn("digest", F.xxhash64("line"))
+
+
+def _candidate_pairs(lines: DataFrame, edits: int, least_length: int) -> DataFrame:
+    """Pairs (a, b) of digests of different lines that share a segment."""
+    text, length = F.col("line"), F.char_length("line")
+    keys = [(k, own) for own, found in ((True, posted_keys), (False, probed_keys)) for k in found(text, length, edits)]
+    entry = F.inline(F.array(*[F.struct(k.alias("key"), F.lit(own).alias("own")) for k, own in keys]))
+    entries = lines.filter(length >= max(least_length, edits + 1)).select("digest", entry)
+    shared = entries.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low < high")
+    met = saved(entries.join(saved(shared.select("key"), "shared-segments"), "key", "left_semi").distinct(), "segment-entries")
+    others = met.select("key", F.col("digest").alias("other"), F.col("own").alias("other_own"))
+    pairs = met.filter("own").join(others, "key").filter("digest <> other AND (NOT other_own OR digest < other)")
+    return pairs.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -71,18 +84,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     match exactly.  A row that repeats another one's doc_id and text isn't
     compared with it.
     """
-    text, length = F.col("line"), F.col("length")
-    long_enough = length >= max(least_length, edits + 1)
-    keys = {"posts": F.when(long_enough, F.array(*posted_keys(text, length, edits))), "probes": F.when(long_enough, F.array(*probed_keys(text, length, edits)))}
-    lines = saved(_lines(docs).withColumns(keys).drop("line"), "lines")
+    lines = saved(_lines(docs), "lines")
     place = F.struct("doc_id", "line_no")
     firsts = lines.groupBy("digest").agg(F.min(place).alias("first"))
-    posts = lines.select("digest", F.explode("posts").alias("key")).distinct()
-    probes = lines.select(F.col("digest").alias("other"), F.explode(F.concat("posts", "probes")).alias("key")).distinct()
-    pairs = posts.join(probes, "key").filter("digest <> other").select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
-    pairs = saved(pairs, "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    texts = saved(_lines(docs).join(wanted, "digest").groupBy("digest").agg(F.first("line").alias("line"), F.min(place).alias("first")), "line-texts")
+    pairs = saved(_candidate_pairs(lines, edits, least_length), "line-pairs")
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "paired-lines")
+    texts = saved(lines.join(wanted, "digest").groupBy("digest").agg(F.first("line").alias("line"), F.min(place).alias("first")), "line-texts")
     side = lambda name: texts.select(F.col("digest").alias(name), F.col("line").alias(f"{name}_line"), F.col("first").alias(f"{name}_first"))
     distance = F.levenshtein("a_line", "b_line", edits)
     near = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("distance", distance).filter("distance >= 0")
