@@ -172,6 +172,8 @@ def _cluster_stats(points: DataFrame, xs: list[Column]) -> list:
             F.count(F.lit(1)).alias("n"),
             F.sum(norm).alias("norm_sum"),
             *[F.sum(x).alias(f"s{j}") for j, x in enumerate(xs)],
+            *[F.min(x).alias(f"lo{j}") for j, x in enumerate(xs)],
+            *[F.max(x).alias(f"hi{j}") for j, x in enumerate(xs)],
         )
         .collect()
     )
@@ -184,7 +186,8 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
     points of the point's cluster, ``b`` the smallest mean distance to
     another cluster; ``s = (b - a) / max(a, b)``, 0 for a point alone in its
     cluster or when a = b = 0.  One aggregation gathers per-cluster counts,
-    sums and squared-norm sums (one small row per cluster); fewer than two
+    sums, squared-norm sums and ranges (one small row per cluster); distances to
+    a cluster of one repeated point are taken directly, free of rounding; fewer than two
     clusters fail.
     """
     labelled = df.withColumn("label", F.col(f"`{label_col}`"))
@@ -200,12 +203,16 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
     # Mean squared distance from each point to every cluster, one column each.
     mean_dists = []
     for i, row in enumerate(stats):
+        if all(row[f"lo{j}"] == row[f"hi{j}"] for j in range(dims)):  # one repeated point
+            mean_dists.append(squared_distance(xs, [row[f"lo{j}"] for j in range(dims)]).alias(f"_md{i}"))
+            continue
         n = row["n"]
         mean = [row[f"s{j}"] / n for j in range(dims)]
         dot = xs[0] * F.lit(mean[0])
         for x, m in zip(xs[1:], mean[1:]):
             dot = dot + x * F.lit(m)
-        mean_dists.append((F.col("_nn") + F.lit(row["norm_sum"] / n) - F.lit(2.0) * dot).alias(f"_md{i}"))
+        mean_dist = F.col("_nn") + F.lit(row["norm_sum"] / n) - F.lit(2.0) * dot
+        mean_dists.append(F.greatest(F.lit(0.0), mean_dist).alias(f"_md{i}"))
     per_cluster = with_norm.select(*carry, *mean_dists)
     label = F.col("label")
     own_terms, other_terms, own_sizes = [], [], []
@@ -223,7 +230,6 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
         F.coalesce(*own_sizes).alias("_size"),
     )
     a, b = F.col("_a"), F.col("_b")
-    # max(a, b) <= 0 only when both are 0 up to rounding (identical points).
     s = (
         F.when(F.col("_size") <= 1, F.lit(0.0))
         .when(F.greatest(a, b) <= 0, F.lit(0.0))

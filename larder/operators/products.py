@@ -80,9 +80,12 @@ def latest_per_code(
 def duplicate_codes(products: DataFrame, key: str = "code") -> DataFrame:
     """Per key occurring more than once: ``row_count`` and ``distinct_rows``.
 
-    Identical rows are first collapsed with a grouped count over all columns
-    (partial aggregation keeps a hot key cheap), then counted per key.
+    Keys are counted alone first, so whole rows are compared only for repeated
+    ones.  Identical rows collapse in a grouped count over all columns (partial
+    aggregation keeps a hot key cheap) and are then counted per key.
     """
+    repeated = products.groupBy(F.col(key).alias("_key")).count().filter("count > 1")
+    products = products.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     per_row = products.groupBy(*products.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(key)
@@ -163,7 +166,7 @@ def nutrient_outliers(dump: DataFrame) -> DataFrame:
     """One row per dump row, nutrient and broken plausibility rule.
 
     Output: ``code``, ``last_modified_t``, ``nutrient``, ``value`` and ``rule``.
-    Rules, on present (non-null, non-NaN) values: ``negative`` and
+    Rules, on present (non-null, non-NaN) values: ``negative``;
     ``over_100g`` for mass nutrients; ``energy_over_limit`` above the energy
     of pure fat; ``kcal_holds_kj`` when the kilocalorie column carries the
     kilojoule value.  Such values distort scaled features and clusters.
@@ -182,6 +185,8 @@ def nutrient_outliers(dump: DataFrame) -> DataFrame:
     for c in MASS_NUTRIENTS:
         findings.append(finding(c, "negative", F.col(c) < 0))
         findings.append(finding(c, "over_100g", F.col(c) > 100))
+    for c in ("energy_kcal_100g", "energy_100g"):
+        findings.append(finding(c, "negative", F.col(c) < 0))
     findings.append(finding("energy_kcal_100g", "energy_over_limit", kcal > MAX_KCAL_100G))
     findings.append(finding("energy_100g", "energy_over_limit", kj > MAX_KJ_100G))
     findings.append(

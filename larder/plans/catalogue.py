@@ -12,6 +12,7 @@ returns; tests compare the two.
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ from larder.schema import (
     SUBSET_TEXT_TIME_COLUMNS,
 )
 from larder.session import new_run_dir
-from larder.sources.catalog import FILE_COLUMN, ROW_COLUMN, load, load_with_position
+from larder.sources.catalog import load, load_with_position
 from larder.sources.files import read_csv, write_csv
 from larder.sources.tables import write_sorted
 
@@ -188,11 +189,11 @@ def sample_exact_rows(
     """Exactly ``n`` product rows drawn uniformly by seed; fails on fewer rows.
 
     Each copy of a repeated row is drawn on its own (rows are keyed by their
-    stored position), and the same seed gives the same rows whatever the
-    partitioning.
+    position in the whole table), and the same seed gives the same rows whatever
+    the partitioning, the folder or the cut into files.
     """
-    products_ = load_with_position(spark, root, "food_products")
-    return sample_exact(products_, n, seed, [FILE_COLUMN, ROW_COLUMN]).drop(FILE_COLUMN, ROW_COLUMN)
+    numbered = head_rows(load_with_position(spark, root, "food_products"), sys.maxsize)
+    return sample_exact(numbered, n, seed, ["row_position"]).drop("row_position")
 
 
 # -------------------------------------------------------------------- times
@@ -247,10 +248,10 @@ def subset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the subset as a headed CSV (twice, replacing), read it back typed."""
     subset = load(spark, root, "product_subset")
     path = f"{new_run_dir(spark, 'subset-csv')}/subset"
-    write_csv(subset, path)
-    write_csv(subset, path)
+    write_csv(subset, path, escaped=True)
+    write_csv(subset, path, escaped=True)
     log.info("subset CSV in %s", path)
-    return read_csv(spark, path, schema=subset.schema)
+    return read_csv(spark, path, schema=subset.schema, escaped=True)
 
 
 SUBSET_CSV_ROUND_TRIP_SQL = "SELECT * FROM product_subset"
@@ -432,6 +433,10 @@ NUTRIENT_OUTLIERS_SQL = " UNION ALL ".join(
         for c in products.MASS_NUTRIENTS
         for rule, op in (("negative", "< 0"), ("over_100g", "> 100"))
     ]
+    + [
+        f"SELECT code, last_modified_t, '{c}', {c}, 'negative' FROM food_dump WHERE {_present_sql(c)} AND {c} < 0"
+        for c in ("energy_kcal_100g", "energy_100g")
+    ]
     + [
         "SELECT code, last_modified_t, 'energy_kcal_100g', energy_kcal_100g, 'energy_over_limit' FROM food_dump "
         f"WHERE {_present_sql('energy_kcal_100g')} AND energy_kcal_100g > {products.MAX_KCAL_100G}",

@@ -20,10 +20,12 @@ from larder.functions.times import epoch_to_timestamp
 from larder.schema import PREDICTION_SCHEMA, PRODUCT_SCHEMA
 from larder.sources.files import read_csv
 from larder.sources.tables import (
-    checked_value,
     create_database_if_absent,
     create_table_if_absent,
+    checked_value,
     load_if_empty,
+    parsed_number,
+    parsed_numbers,
 )
 
 # Position (0-based) of the epoch-second image time in the subset file.
@@ -58,17 +60,18 @@ def subset_rows(raw: DataFrame) -> DataFrame:
     """Subset-file rows ready for a positional insert into the product table.
 
     The image time, stored as epoch seconds, becomes a zone-less UTC time;
-    the other columns pass unchanged and are checked by the insert.
+    text in number columns is parsed strictly, and the insert checks the rest.
     """
     exprs = []
     for i, field in enumerate(raw.schema.fields):
         col = F.col(f"`{field.name}`")
         if i == IMAGE_TIME_POSITION and not isinstance(field.dataType, T.TimestampNTZType):
-            seconds = checked_value(col, field.name, field.dataType, T.LongType())
+            parse = isinstance(field.dataType, T.StringType)
+            seconds = parsed_number(col, field.name, T.LongType()) if parse else checked_value(col, field.name, field.dataType, T.LongType())
             exprs.append(epoch_to_timestamp(seconds).alias(field.name))
         else:
             exprs.append(col)
-    return raw.select(*exprs)
+    return parsed_numbers(raw.select(*exprs), PRODUCT_SCHEMA)
 
 
 def ingest_subset(
@@ -76,7 +79,7 @@ def ingest_subset(
 ) -> bool:
     """Create tables if absent and load the subset file once; returns whether
     rows were loaded.  The file is read as text, so every value's type is
-    checked by the insert rather than guessed by the reader."""
+    checked rather than guessed by the reader."""
     ensure_tables(spark, tables, location)
     raw = read_csv(spark, subset_path)
     return load_if_empty(spark, subset_rows(raw), tables.product_table, sort_key="code")

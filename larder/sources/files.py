@@ -8,7 +8,10 @@ CSV conventions used throughout:
 * surrounding white space is neither trimmed on write nor on read;
 * zone-less times are written as ``yyyy-MM-dd HH:mm:ss``;
 * a null is written as ``\\N`` and an empty string as ``""``, so the two stay
-  apart; on read an unquoted empty field is null as well.
+  apart; on read an unquoted empty field is null as well;
+* with ``escaped`` on both sides, a text that starts with a backslash gets a
+  second one in the file, so the text ``\\N`` isn't taken for a null.  Files from
+  elsewhere are read without it.
 
 Gzip and multi-line files cannot be split, so each file is read by one task;
 writers therefore produce one file per partition and readers parallelise over
@@ -38,8 +41,17 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+def _texts_replaced(df: DataFrame, prefix: str, change) -> DataFrame:
+    """Apply ``change`` to all texts that start with ``prefix``."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    columns = {c: F.col(f"`{c}`") for c in df.columns}
+    return df.select(*[F.when(v.startswith(prefix), change(v)).otherwise(v).alias(c) if c in texts else v for c, v in columns.items()])
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = False, **options) -> None:
     """Write a headed CSV file set without an index, replacing old output."""
+    if escaped:
+        df = _texts_replaced(df, "\\", lambda v: F.concat(F.lit("\\"), v))
     df.write.mode(mode).options(header=True, **_COMMON).options(**options).csv(path)
 
 
@@ -48,6 +60,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer_schema: bool = False,
+    escaped: bool = False,
     **options,
 ) -> DataFrame:
     """Read a headed CSV file set.
@@ -61,21 +74,22 @@ def read_csv(
         reader = reader.schema(schema)
     elif infer_schema:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return _texts_replaced(rows, "\\\\", lambda v: v.substr(F.lit(2), F.length(v))) if escaped else rows
 
 
-def write_tsv_gzip(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_tsv_gzip(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = False) -> None:
     """Write gzipped, tab-separated text with a header line.
 
     Doubles use Java's round-trip decimal form and NaN is written as ``NaN``,
     so numbers come back bit for bit.
     """
-    write_csv(df, path, mode=mode, sep="\t", compression="gzip")
+    write_csv(df, path, mode=mode, escaped=escaped, sep="\t", compression="gzip")
 
 
-def read_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType, escaped: bool = False) -> DataFrame:
     """Read gzipped tab-separated text written by ``write_tsv_gzip``."""
-    return read_csv(spark, path, schema=schema, sep="\t")
+    return read_csv(spark, path, schema=schema, escaped=escaped, sep="\t")
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:

@@ -17,7 +17,8 @@ from larder.functions.guards import fail_if
 from larder.functions.times import parse_wall_time
 from larder.schema import ddl
 
-_WHOLE_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_WHOLE_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MAX_EXACT_DOUBLE = float(2**53)
 
 
@@ -39,8 +40,8 @@ def table_is_empty(spark: SparkSession, table: str) -> bool:
 def checked_value(source: Column, name: str, source_type: T.DataType, target_type: T.DataType) -> Column:
     """``source`` as ``target_type``, failing the job where it does not fit.
 
-    Missing values (null, or NaN) never fit.  Text must spell a value of the
-    target type exactly, doubles fill integer columns only when whole, and
+    Missing values (null, or NaN) never fit.  Text never fills a number column
+    (see ``parsed_number``), doubles fill integer columns only when whole, and
     bigints fill double columns only when exactly representable.
     """
     label = f"value for column {name}"
@@ -53,18 +54,6 @@ def checked_value(source: Column, name: str, source_type: T.DataType, target_typ
     if isinstance(source_type, T.StringType):
         if isinstance(target_type, T.TimestampNTZType):
             return fail_if(missing, parse_wall_time(source), f"null {label}")
-        if isinstance(target_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            value = source.try_cast(target_type)
-            bad = missing | ~source.rlike(_WHOLE_TEXT) | value.isNull()
-            msg = F.concat(
-                F.lit(f"text does not fit {target_type.simpleString()} {label}: "),
-                F.coalesce(source, F.lit("NULL")),
-            )
-            return fail_if(bad, value, msg)
-        if isinstance(target_type, (T.DoubleType, T.FloatType)):
-            value = source.try_cast(target_type)
-            msg = F.concat(F.lit(f"text is not a number {label}: "), F.coalesce(source, F.lit("NULL")))
-            return fail_if(missing | value.isNull() | F.isnan(value), value, msg)
         raise TypeError(f"cannot insert text into {target_type.simpleString()} column {name}")
 
     if isinstance(source_type, (T.DoubleType, T.FloatType)) and isinstance(target_type, T.LongType):
@@ -84,6 +73,28 @@ def checked_value(source: Column, name: str, source_type: T.DataType, target_typ
     )
 
 
+def parsed_number(source: Column, name: str, target_type: T.DataType) -> Column:
+    """The number that a text spells in plain digits, failing the job otherwise.
+
+    White space around it, type suffixes such as ``12d``, NaN and nulls fail.
+    """
+    pattern = _DECIMAL_TEXT if isinstance(target_type, (T.DoubleType, T.FloatType)) else _WHOLE_TEXT
+    value = source.try_cast(target_type)
+    bad = source.isNull() | ~source.rlike(pattern) | value.isNull()
+    found = F.coalesce(source, F.lit("NULL"))
+    return fail_if(bad, value, F.concat(F.lit(f"not a {target_type.simpleString()} for column {name}: "), found))
+
+
+def parsed_numbers(df: DataFrame, target: T.StructType) -> DataFrame:
+    """Text columns of ``df`` as numbers where ``target`` has one at their position."""
+    pairs = zip(df.schema.fields, target.fields, strict=True)
+    return df.select(*[
+        (parsed_number(F.col(f"`{f.name}`"), f.name, t.dataType).alias(f.name)
+         if isinstance(f.dataType, T.StringType) and isinstance(t.dataType, T.NumericType) else F.col(f"`{f.name}`"))
+        for f, t in pairs
+    ])
+
+
 def typed_for_table(df: DataFrame, target: T.StructType) -> DataFrame:
     """Match ``df`` to ``target`` by position, checking every value."""
     if len(df.columns) != len(target.fields):

@@ -9,7 +9,6 @@ without losing or repeating rows:
   replaced on replay, so a batch re-run after a failure overwrites its own
   earlier attempt instead of adding to it;
 * stateful results keep their state in the state store and emit only the
-  keys a batch changed (update mode); the latest version per code is upserted
-  into a keyed table bucket by bucket, and running word counts go to a change
-  log whose readers take each word's row from its latest batch.
+  keys a batch changed (update mode) to a change log; readers take each key's
+  row from its latest batch, or compact the log into a table of its own.
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from larder.functions.missing import is_missing
 from larder.schema import FEATURES
 
 BATCH_COLUMN = "batch_id"
-BUCKET_COLUMN = "key_bucket"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -22,9 +20,7 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large keyed state on local disk (RocksDB) instead of the JVM heap,
     unless the session already chose a state store."""
-    if not spark.conf.get(STATE_PROVIDER_CONF, None) or spark.conf.get(STATE_PROVIDER_CONF).endswith(
-        "HDFSBackedStateStoreProvider"
-    ):
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
@@ -120,81 +116,30 @@ def compact_latest(spark: SparkSession, changes_dir: str, key: str, out_dir: str
 
     Readers of the compacted copy no longer merge every batch's changes; run
     it as often as reads need, while the stream keeps appending changes.
+    ``out_dir`` must be a new folder, never one that is being read.
     """
-    read_latest(spark, changes_dir, key).write.mode("overwrite").parquet(out_dir)
+    read_latest(spark, changes_dir, key).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
-def upsert_by_key(batch: DataFrame, table_dir: str, key: str, buckets: int = 16) -> None:
-    """Insert or replace ``batch``'s rows by ``key`` in a Parquet table.
-
-    The table is partitioned into ``buckets`` hash buckets of the key, and
-    only the buckets holding a changed key are rewritten: their rows minus
-    the changed keys, plus the new rows.  The merged buckets are staged (the
-    table cannot be overwritten while it is read), then swapped in with
-    dynamic partition overwrite, so a replayed batch yields the same table.  Each key is stored once.  ``buckets`` fixes the table's
-    layout and the number of tasks that rewrite it; size it so one bucket
-    holds about a gigabyte, and keep it for the table's life.
-    """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    changed = batch.withColumn(BUCKET_COLUMN, bucket).persist()
-    try:
-        touched = [r[0] for r in changed.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        data, staging = f"{table_dir}/data", f"{table_dir}/_staging"
-        try:
-            existing = spark.read.parquet(data).filter(F.col(BUCKET_COLUMN).isin(touched))
-        except AnalysisException:
-            existing = None
-        if existing is None:
-            source = changed.repartition(BUCKET_COLUMN)
-        else:
-            keys = changed.select(F.col(key).alias("_changed_key"))
-            kept = existing.join(keys, existing[key].eqNullSafe(keys["_changed_key"]), "left_anti")
-            merged = kept.unionByName(changed)
-            merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-            source = spark.read.parquet(staging)
-        (
-            source.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(data)
-        )
-    finally:
-        changed.unpersist()
-
-
-def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table maintained by ``upsert_by_key``."""
-    return spark.read.parquet(f"{table_dir}/data").drop(BUCKET_COLUMN)
-
-
 def start_latest_per_code(
     dump_stream: DataFrame,
-    table_dir: str,
+    changes_dir: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each code's latest version and version count as rows arrive.
 
     The state holds, per code, the count and the maximum of (modified,
     updated, ...) so a late older version never replaces a newer one and no
-    row is dropped (there is no watermark).  Each batch upserts the codes it
-    changed into the table at ``table_dir`` (see ``upsert_by_key``);
-    ``read_upserted`` reads it.
+    row is dropped (there is no watermark).  Each batch writes the codes it
+    changed to a folder of its own, so a replay after a crash at any point
+    replaces only that batch.  ``read_latest`` gives the current table and
+    ``compact_latest`` stores it.
     """
     use_rocksdb_state(dump_stream.sparkSession)
-    latest = products.latest_per_code(dump_stream)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_dir, "code", buckets)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return _start_changes(products.latest_per_code(dump_stream), changes_dir, checkpoint, available_now, processing_time)
 
 
 def start_word_count(
@@ -264,11 +209,9 @@ __all__ = [
     "read_batches",
     "compact_latest",
     "read_latest",
-    "read_upserted",
     "start_dump_ingest",
     "start_latest_per_code",
     "start_missing_counts",
     "start_scoring",
     "start_word_count",
-    "upsert_by_key",
 ]

@@ -154,3 +154,11 @@ def test_approx_feature_quantiles_rank_error(spark, tables):
         ).fetchone()
         assert equal > 0
         assert below <= r.q * n + 0.01 * n and at >= r.q * n - 0.01 * n
+
+
+def test_sample_does_not_depend_on_folder_or_files(spark, scratch, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/food_products.parquet").coalesce(1)
+    rows.write.parquet(f"{scratch}/one/food_products.parquet")
+    rows.write.option("maxRecordsPerFile", 400).parquet(f"{scratch}/many/food_products.parquet")
+    drawn = [sorted(map(repr, catalogue.sample_exact_rows(spark, f"{scratch}/{d}", n=200).collect())) for d in ("one", "many")]
+    assert drawn[0] == drawn[1]

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -160,3 +162,10 @@ def test_fit_recovers_planted_groups(spark, data_dir):
     centres = model.stages[-1].clusterCenters()
     for label, (mx, my) in means.items():
         assert centres[label][0] == pytest.approx(mx, rel=1e-9) and centres[label][1] == pytest.approx(my, rel=1e-9)
+
+
+def test_silhouette_of_clusters_of_one_point_is_zero(spark):
+    for seed in range(4):
+        point = [random.Random(seed + j / 100).uniform(0, 50) for j in range(12)]
+        df = spark.createDataFrame([(point, k % 3 == 0) for k in range(10 + seed)], "x array<double>, label boolean")
+        assert {r.s for r in clustering.silhouette_points(df, "x", "label", 12).collect()} == {0.0}

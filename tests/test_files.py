@@ -84,3 +84,12 @@ def test_csv_with_many_missing_tokens_is_typed_from_content(spark, scratch):
         (None, None, None, None, None),
     ]
     assert back.filter(F.isnan("num")).count() == 0
+
+
+def test_texts_with_backslashes_survive(spark, scratch):
+    rows = [(k, t) for k, t in enumerate(["\\N", "\\", "\\\\N", "a\\N", "", None, "\\\"x\\"])]
+    df = spark.createDataFrame(rows, "k int, t string")
+    files.write_csv(df, f"{scratch}/csv", escaped=True)
+    files.write_tsv_gzip(df, f"{scratch}/tsv", escaped=True)
+    assert sorted(map(tuple, files.read_csv(spark, f"{scratch}/csv", df.schema, escaped=True).collect())) == rows
+    assert sorted(map(tuple, files.read_tsv_gzip(spark, f"{scratch}/tsv", df.schema, escaped=True).collect())) == rows

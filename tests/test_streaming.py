@@ -1,4 +1,5 @@
 import math
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def test_stream_latest_per_code_ignores_late_older_versions(spark, scratch):
     chunks = _dump_chunks()
     _run(spark, chunks, f"{scratch}/src", lambda s: jobs.start_latest_per_code(s, f"{scratch}/latest", f"{scratch}/cp"))
     dump = dump_frame(spark, [r for c in chunks for r in c])
-    latest = jobs.read_upserted(spark, f"{scratch}/latest")
+    latest = jobs.read_latest(spark, f"{scratch}/latest", "code")
     assert _rows(latest.select(*products.latest_per_code(dump).columns)) == _rows(products.latest_per_code(dump))
     assert latest.filter("code = '100'").first().product_name == "b3"
 
@@ -103,18 +104,6 @@ def test_stream_scoring_matches_batch_model(spark, scratch):
     assert len(FEATURES) == 12
 
 
-def test_upsert_by_key_replaces_and_is_idempotent(spark, scratch):
-    table = f"{scratch}/table"
-    first = spark.createDataFrame([(k, f"v{k}") for k in range(100)] + [(None, "null key")], "k bigint, v string")
-    jobs.upsert_by_key(first, table, "k", buckets=8)
-    second = spark.createDataFrame([(5, "new"), (500, "added"), (None, "null again")], "k bigint, v string")
-    jobs.upsert_by_key(second, table, "k", buckets=8)
-    jobs.upsert_by_key(second, table, "k", buckets=8)
-    got = {r.k: r.v for r in jobs.read_upserted(spark, table).collect()}
-    assert len(got) == 102 and jobs.read_upserted(spark, table).count() == 102
-    assert got[5] == "new" and got[500] == "added" and got[None] == "null again" and got[6] == "v6"
-
-
 def _forget_last_commit(checkpoint):
     """Make the last batch look uncommitted, as after a crash between writing
     its output and recording it, so a restart replays it."""
@@ -145,9 +134,12 @@ def test_replayed_batches_do_not_duplicate_output(spark, scratch):
             query.awaitTermination()
             assert query.exception() is None
             if attempt == 0:
-                assert _forget_last_commit(f"{scratch}/cp-{name}") >= 1
+                last = _forget_last_commit(f"{scratch}/cp-{name}")
+                assert last >= 1
+                if name == "latest":  # stopped after the old output went, before the new one came
+                    shutil.rmtree(f"{scratch}/latest/batch_id={last}")
     assert _rows(jobs.read_batches(spark, f"{scratch}/ingest/products")) == _rows(products.typed_products(dump))
     assert _rows(jobs.read_batches(spark, f"{scratch}/ingest/quarantine")) == _rows(products.quarantined_rows(dump))
-    latest = jobs.read_upserted(spark, f"{scratch}/latest")
+    latest = jobs.read_latest(spark, f"{scratch}/latest", "code")
     assert _rows(latest.select(*products.latest_per_code(dump).columns)) == _rows(products.latest_per_code(dump))
     assert _rows(spark.read.parquet(f"{scratch}/missing")) == _rows(count_missing_values(dump))

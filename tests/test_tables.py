@@ -24,13 +24,16 @@ def _table(spark, scratch):
     return name
 
 
-def test_insert_by_position_converts_and_checks(spark, scratch):
+def test_text_is_parsed_only_when_asked(spark, scratch):
     name = _table(spark, scratch)
     src = spark.createDataFrame(
         [("7", "a", "1.25", "2020-01-02 03:04:05"), ("-8", "", "2", "2021-12-31 23:59:59")],
         "x string, y string, z string, w string",
     )
-    tables.insert_typed(spark, src, name)
+    with pytest.raises(TypeError):
+        tables.insert_typed(spark, src, name)
+    assert spark.table(name).count() == 0
+    tables.insert_typed(spark, tables.parsed_numbers(src, SCHEMA), name)
     rows = sorted(spark.table(name).collect())
     assert [(r.c01, r.c02, r.c03) for r in rows] == [(-8, "", 2.0), (7, "a", 1.25)]
     assert str(rows[1].c04) == "2020-01-02 03:04:05"
@@ -41,6 +44,8 @@ def test_insert_by_position_converts_and_checks(spark, scratch):
     [
         ("1.5", "a", "1", "2020-01-01 00:00:00"),
         ("abc", "a", "1", "2020-01-01 00:00:00"),
+        (" 7 ", "a", "1", "2020-01-01 00:00:00"),
+        ("1", "a", "12d", "2020-01-01 00:00:00"),
         ("1", None, "1", "2020-01-01 00:00:00"),
         ("1", "a", "one", "2020-01-01 00:00:00"),
         ("1", "a", "1", "2020-01-01"),
@@ -52,7 +57,7 @@ def test_wrong_values_fail_and_leave_the_table_empty(spark, scratch, row):
     good = [("2", "b", "3", "2020-01-01 00:00:00")] * 50
     src = spark.createDataFrame(good + [row], "x string, y string, z string, w string").repartition(4)
     with pytest.raises(PySparkException):
-        tables.insert_typed(spark, src, name)
+        tables.insert_typed(spark, tables.parsed_numbers(src, SCHEMA), name)
     assert spark.table(name).count() == 0
 
 
