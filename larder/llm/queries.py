@@ -117,7 +117,7 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that an earlier line says exactly or but for one edit.
+    """Lines that an earlier line says exactly or but for one edit per 20 characters.
 
     One row per repeated line: doc_id, line_no, first_doc_id, first_line_no,
     distance.

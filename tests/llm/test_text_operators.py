@@ -97,6 +97,25 @@ def test_near_lines_match_brute_force(spark, edits):
     assert {x["doc_id"]: (x["first_doc_id"], x["distance"]) for x in found} == expected
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    r = random.Random(3)
+    lines, expected = [], {}
+    for length in (38, 39, 40, 41, 59, 60, 61, 80, 119, 200, 1000):
+        for _ in range(4):
+            line = "".join(r.choice("abcdefghijklmnop é") for _ in range(length - 2)).join("<>")
+            edits = length // 20
+            places = [(k + 1) * length // (edits + 1) for k in range(edits)]
+            changed = "".join("" if i in places[::3] else "Z" if i in places else c for i, c in enumerate(line))
+            expected[len(lines) + 1] = (len(lines), edits)
+            lines += [line, changed, changed[:3] + "YYY" + changed[6:]]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOCS)).collect()
+    found = {x["doc_id"]: (x["first_doc_id"], x["distance"]) for x in found}
+    assert {k: found.get(k) for k in expected} == expected
+    for i, line in enumerate(lines):
+        near = [(j, d) for j in range(i - i % 3, i) if (d := edit_distance(lines[j], line)) <= max(len(lines[j]), len(line)) // 20]
+        assert found.get(i) == min(near, default=None)
+
+
 def test_quality_counts_and_verdict(spark, odd_docs, no_docs):
     good = [(i, made_up(i, 120, "ab")) for i in range(30)]
     bad = [(i, " ".join(w + "%%%" for w in made_up(i, 120, "ab").split())) for i in range(30, 40)]
