@@ -15,9 +15,9 @@ from larder.sources.catalog import load
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    trusted = queries.trusted_documents(load(spark, root, "labels"))
-    return quality.score_documents(docs, trusted).filter("kept").select(docs.columns)
+    """Drop documents that fail the quality rules or read like toxic ones."""
+    labels = load(spark, root, "labels")
+    return quality.score_documents(docs, queries.trusted_documents(labels), labels=labels).filter("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,11 +6,16 @@ documents and one of the whole corpus, give each n-gram a log-likelihood ratio.
 A document's score is the mean over its n-grams, so long and short texts
 compare; every document at or above one fixed threshold is kept.
 
+A few insults hardly move the mean of a long text.  Whole words that labelled
+documents hold almost only if they are toxic are therefore learned apart, and a
+text with any of them scores below the threshold.
+
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +28,8 @@ ENDING = 3
 REPEAT_WINDOW = 8
 THRESHOLD = -0.2
 TRUSTED_LIMIT = 20_000
+TOXIC_SHARE = 0.8
+TOXIC_EVIDENCE = 16.0
 
 
 def ngram_buckets(words: Column) -> Column:
@@ -63,6 +70,37 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame([(0, ratios)], "k long, ratios array<double>")
 
 
+def plain_words(text: str) -> Column:
+    """Words of a text in lower case, without any punctuation."""
+    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words that mark a labelled document as toxic.
+
+    ``labels`` has doc_id and toxic (0 or 1); the first ``TRUSTED_LIMIT`` documents
+    of either kind in a hashed order are used.  At least ``TOXIC_SHARE`` of the
+    documents with such a word are toxic, and the log-likelihood ratio of that share
+    against the share of all documents is ``TOXIC_EVIDENCE`` or more, so that rare
+    words don't pass by chance.
+    """
+    kinds = [labels.filter(F.col("toxic") == k).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT) for k in (0, 1)]
+    marked = docs.select("doc_id", "text").join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id")
+    words = marked.select("toxic", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), plain_words("text")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("all"), F.sum("toxic").alias("toxic"))
+    found = {r["word"]: (r["toxic"], r["all"]) for r in counts.filter((F.col("word") == "") | (F.col("toxic") >= TOXIC_SHARE * F.col("all")) & (F.col("toxic") > 2)).collect()}
+    toxic, every = found.pop("", (0, 0))
+    if not 0 < toxic < every:
+        return []
+    usual = toxic / every
+
+    def evidence(bad: int, n: int) -> float:
+        good = n - bad
+        return bad * math.log(bad / n / usual) + (good * math.log(good / n / (1 - usual)) if good else 0.0)
+
+    return sorted(word for word, (bad, n) in found.items() if bad / n > usual and evidence(bad, n) >= TOXIC_EVIDENCE)
+
+
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """Number of words inside windows that occur twice or more in the text.
 
@@ -103,15 +141,18 @@ def repeated_lines(text: str) -> Column:
     return F.transform(F.array(lines), lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))[0].cast("long")
 
 
-def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, labels: DataFrame | None = None) -> DataFrame:
     """Add counts, the base verdict, a score and ``kept`` to documents.
 
     ``docs`` has doc_id and text.  Adds n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed (under 20 words, or over 30% of
     them in repeated windows), score and kept.  A document without words fails
-    the base rule.  Without any trusted document all scores are 0.
+    the base rule.  Without any trusted document all scores are 0.  With ``labels``
+    (doc_id, toxic), a document with a word typical of toxic ones scores at least 1
+    below the threshold.
     """
-    ratios = fit_ratios(docs, trusted)
+    toxic = toxic_words(docs, labels) if labels is not None else []
+    ratios = fit_ratios(docs, trusted).withColumn("toxic_words", F.from_json(F.lit(json.dumps(toxic)), "array<string>"))
     words = F.col("_words")
     counted = docs.withColumn("_words", split_words("text")).withColumn("_k", F.pmod(F.xxhash64("doc_id"), F.lit(1))).join(F.broadcast(ratios), F.col("_k") == F.col("k"))
     scored = counted.withColumns(
@@ -122,9 +163,11 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
             "n_dup_lines": repeated_lines("text"),
             "n_repeat_words": repeated_words(words),
             "_sum": F.aggregate(ngram_buckets(words), F.lit(0.0), lambda total, b: total + F.col("ratios")[b]),
+            "_toxic": F.arrays_overlap(plain_words("text"), "toxic_words") if toxic else F.lit(False),
         }
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     score = F.when(F.col("n_words") > 0, F.col("_sum") / (2 * F.col("n_words"))).otherwise(0.0)
+    score = F.when(F.col("_toxic"), F.least(score, F.lit(threshold - 1.0))).otherwise(score)
     judged = scored.withColumns({"base_failed": failed, "score": score})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_words", "_k", "k", "ratios", "_sum")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_words", "_k", "k", "ratios", "toxic_words", "_sum", "_toxic")

@@ -73,7 +73,8 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     n_repeat_words, base_failed, kept, score.
     """
     docs = load(spark, root, "documents").select("doc_id", "text")
-    return quality.score_documents(docs, trusted_documents(load(spark, root, "labels"))).drop("text")
+    labels = load(spark, root, "labels")
+    return quality.score_documents(docs, trusted_documents(labels), labels=labels).drop("text")
 
 
 def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:

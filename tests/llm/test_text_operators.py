@@ -129,6 +129,17 @@ def test_quality_counts_and_verdict(spark, odd_docs, no_docs):
     assert quality.score_documents(no_docs, trusted).count() == 0
 
 
+def test_long_texts_with_an_insult_are_dropped(spark):
+    """The texts and the insult "grobnik" are made up for this test."""
+    texts = [made_up(i, 300, "abcd") for i in range(80)]
+    texts = [f"{t[:500]} {'(Grobnik!)' if i % 8 else 'grobnik'} {t[500:]}" if i % 4 == 0 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, toxic int")
+    rows = quality.score_documents(docs, labels.filter("toxic = 0").select("doc_id"), labels=labels).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(0, 80, 4))
+    assert quality.toxic_words(docs, labels.limit(0)) == []
+
+
 def test_article_without_page_furniture(spark):
     prose = "A sentence, with some punctuation. It goes on; and it ends here."
     page = (
