@@ -4,7 +4,8 @@ All text blocks with the same path from the root share one judgement: how much
 text and how much punctuation the path holds per block.  Running text has both;
 menus, buttons and captions have little.  The two ratios are smoothed over the
 page, multiplied, and compared with the page's mean.  The smallest element that
-holds blocks with most of the text on the chosen paths is the article.  Headings and short
+holds all blocks on the chosen paths is the article, or else the article or main
+element around it; a quote or a list alone is none.  Headings and short
 paragraphs inside it belong to it; menus, notices, adverts, forms and reader
 comments inside it don't.
 """
@@ -12,7 +13,7 @@ comments inside it don't.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -33,7 +34,8 @@ FURNITURE_NAMES = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-CONTENT_SHARE = 0.6
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARTS_OF_TEXT = frozenset("blockquote dd details dl dt figure li ol p pre ul".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 
@@ -148,16 +150,7 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     chosen = _content_paths(blocks)
-    sizes: Counter[int] = Counter()
-    depth = {}
-    for block in blocks:
-        if block.parents[-1].path in chosen:
-            for level, element in enumerate(block.parents):
-                sizes[element.number] += len(block.text)
-                depth[element.number] = level
-    enough = CONTENT_SHARE * sizes[0]
-    leaves = {b.parents[-1].number for b in blocks} - {0}
-    article = max((n for n, size in sizes.items() if size >= enough and n not in leaves), key=lambda n: depth[n])
+    article = _article([b.parents for b in blocks if b.parents[-1].path in chosen])
     kept = []
     for block in blocks:
         inside = any(e.number == article for e in block.parents)
@@ -167,6 +160,24 @@ def main_text(html: str) -> str:
     return "\n".join(kept)
 
 
+def _article(chosen: list[tuple[Element, ...]]) -> int:
+    """Number of the element that holds the article, from the parents of its blocks.
+
+    Text outside the main element counts only if most of the chosen blocks are there.
+    """
+    in_main = [parents for parents in chosen if any(e.tag == "main" for e in parents)]
+    if 2 * len(in_main) > len(chosen):
+        chosen = in_main
+    common = [same[0] for same in zip(*chosen) if len({e.number for e in same}) == 1]
+    for element in reversed(common):
+        if element.tag in ("article", "main"):
+            return element.number
+    holders = {parents[-1].number for parents in chosen}
+    while len(common) > 1 and (common[-1].number in holders or common[-1].tag in PARTS_OF_TEXT | HEADINGS):
+        common.pop()
+    return common[-1].number
+
+
 def _content_paths(blocks: list[Block]) -> set[str]:
     """Paths whose fused text and punctuation ratio is above the page's mean."""
     per_path: defaultdict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])

@@ -151,6 +151,14 @@ def test_article_without_page_furniture(spark):
     assert {r["page_id"]: r["n_chars"] for r in extract_main_text(pages).collect()} == {1: len(main_text(page)), 2: 0, 3: 0}
 
 
+def test_article_keeps_all_sections_and_text_around_a_quote():
+    prose = "A sentence, with some punctuation. It goes on; and it ends here."
+    sections = f"<div class=a><h2>One</h2>{f'<p>{prose}' * 13}</div><div class=b><h2>Two</h2>{f'<p>{prose}' * 7}</div>"
+    assert main_text(f"<body><nav>Menu</nav><div>{sections}</div>") == "\n".join(["One", *[prose] * 13, "Two", *[prose] * 7])
+    quote = " ".join([prose] * 20)
+    assert main_text(f"<body><div><p>{prose}<blockquote><p>{quote}</blockquote><p>{prose}</div>") == f"{prose}\n{quote}\n{prose}"
+
+
 @pytest.mark.parametrize("ids", [[], [7], [65535] * 9000, np.random.default_rng(1).zipf(1.3, 20_000) % 49_408])
 def test_token_ids_round_trip(ids):
     record = encode_ids(np.array(ids, np.int64))
