@@ -7,13 +7,14 @@ page, multiplied, and compared with the page's mean.  The smallest element that
 holds all blocks on the chosen paths is the article, or else the article or main
 element around it; a quote or a list alone is none.  Headings and short
 paragraphs inside it belong to it; menus, notices, adverts, forms and reader
-comments inside it don't.
+comments inside it don't.  An element named like these but around most of the page's
+running text is only a wrapper.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -32,6 +33,7 @@ FURNITURE_NAMES = frozenset(
     " footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination pager popup promo promoted promotion"
     " related recommended reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+OTHER_TEXTS = frozenset("comment comments disqus recommended related replies reply respond".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,6 +48,7 @@ class Element:
     number: int
     path: str
     furniture: bool
+    other_text: bool = False
 
 
 @dataclass
@@ -132,9 +135,10 @@ class _Reader(HTMLParser):
         page_header = (tag == "header" or "header" in names or "masthead" in names) and not inside
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
         whole = tag in ("html", "body", "article", "main")
-        furniture = above.furniture or hidden or page_header or tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES or (bool(names & FURNITURE_NAMES) and not whole)
+        furniture = hidden or page_header or tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES or (bool(names & FURNITURE_NAMES) and not whole)
+        other_text = hidden or tag in ("aside", "footer", "nav") or bool(names & OTHER_TEXTS)
         self.count += 1
-        self.stack.append(Element(tag, self.count, f"{above.path}/{tag}.{named.strip()}", furniture))
+        self.stack.append(Element(tag, self.count, f"{above.path}/{tag}.{named.strip()}", furniture, other_text))
 
 
 def main_text(html: str) -> str:
@@ -145,8 +149,10 @@ def main_text(html: str) -> str:
     blocks = []
     for block in reader.blocks:
         block.text = " ".join("".join(block.parts).split())
-        if block.text and not block.parents[-1].furniture:
+        if block.text:
             blocks.append(block)
+    wrappers = _wrappers(blocks)
+    blocks = [b for b in blocks if not _is_furniture(b.parents, wrappers)]
     if not blocks:
         return ""
     chosen = _content_paths(blocks)
@@ -160,6 +166,41 @@ def main_text(html: str) -> str:
     return "\n".join(kept)
 
 
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """Numbers of furniture elements around most of the page's running text.
+
+    Readers' comments can be longer than the article, so an element named like them
+    must also hold a main or article element that isn't.
+    """
+    running: Counter[int] = Counter()
+    around_article, others = set(), set()
+    for block in blocks:
+        size = max(0, len(block.text) - block.linked) if _PUNCTUATION.search(block.text) else 0
+        running[0] += size
+        last = max((k for k, e in enumerate(block.parents) if e.tag in ("article", "main") and not e.other_text), default=0)
+        for level, element in enumerate(block.parents):
+            if element.furniture:
+                running[element.number] += size
+                if level < last:
+                    around_article.add(element.number)
+                if element.other_text:
+                    others.add(element.number)
+    return {n for n, size in running.items() if 2 * size > running[0] and (n not in others or n in around_article)}
+
+
+def _is_furniture(parents: tuple[Element, ...], wrappers: set[int]) -> bool:
+    """Whether a block lies in furniture; main and article end the mark of what is
+    around them, but an article among comments or related texts doesn't."""
+    marked = other = False
+    for element in parents:
+        if element.tag == "main" or (element.tag == "article" and not other and not element.other_text):
+            marked = other = False
+        if element.furniture and element.number not in wrappers:
+            marked = True
+            other = other or element.other_text
+    return marked
+
+
 def _article(chosen: list[tuple[Element, ...]]) -> int:
     """Number of the element that holds the article, from the parents of its blocks.
 

@@ -159,6 +159,17 @@ def test_article_keeps_all_sections_and_text_around_a_quote():
     assert main_text(f"<body><div><p>{prose}<blockquote><p>{quote}</blockquote><p>{prose}</div>") == f"{prose}\n{quote}\n{prose}"
 
 
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "div class=has-sidebar", "form", "div class=has-comments"])
+@pytest.mark.parametrize("holder", ["main", "article", "div"])
+def test_wrappers_are_no_furniture(wrapper, holder):
+    prose = "A sentence, with some punctuation. It goes on; and it ends here."
+    if "comments" in wrapper and holder == "div":
+        holder = "main"
+    furniture = f"<div class=sidebar><p>{prose}</div><div id=comments><article class=comment><p>{prose}</article></div>"
+    page = f"<body><{wrapper}><{holder}><h1>Title</h1>{f'<p>{prose}' * 5}</{holder}>{furniture}</{wrapper.split()[0]}>"
+    assert main_text(page) == "\n".join(["Title", *[prose] * 5])
+
+
 @pytest.mark.parametrize("ids", [[], [7], [65535] * 9000, np.random.default_rng(1).zipf(1.3, 20_000) % 49_408])
 def test_token_ids_round_trip(ids):
     record = encode_ids(np.array(ids, np.int64))
