@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, line_dedup, main_text, mixing, near_dedup, quality, sharding, substrings, token_files, unit_dedup
+from larder.llm import decontamination, lexical_search, license_scan, line_dedup, main_text, manifest, mixing, near_dedup, quality, sharding, substrings, token_files, unit_dedup
 from larder.llm.words import count_characters, word_count
 from larder.session import new_run_dir
 from larder.sources.catalog import load
@@ -124,3 +124,34 @@ def find_near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     distance.
     """
     return line_dedup.repeated_lines(load(spark, root, "documents"))
+
+
+def search_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item.
+
+    One row per item and document: item_id, rank, doc_id, score.
+    """
+    return lexical_search.search_documents(load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that the documents name or quote.
+
+    One row per document: doc_id, n_words, n_base, first_word, last_word,
+    base_labels, labels, score.
+    """
+    return license_scan.scan_licenses(load(spark, root, "documents"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Build the manifest of the documents and check a partly altered copy against it.
+
+    In every fifth document or so, by the checksum of its id, the copy's text has lost its
+    capitals.  One row per document: doc_id, leaf, subroot, root, proof_sha256,
+    folded_root, verified.
+    """
+    docs = load(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return manifest.prove_documents(docs, fields, [*fields[:-1], F.when(altered, lowered).otherwise(F.col("text"))])
