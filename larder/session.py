@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def materialised(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    For intermediate tables that several later steps read: they are computed
+    once, and losing an executor doesn't lose them.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for per-run databases and tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
