@@ -4,7 +4,7 @@
     python -m larder --list
     spark-submit --py-files larder.zip larder/__main__.py JOB TABLES --out PATH
 
-JOB is a job of ``larder.plans.catalogue`` or ``larder.plans.catalogue_models``
+JOB is a job of ``catalogue``, ``catalogue_models`` or ``updates`` in ``larder.plans``
 and TABLES the folder holding the catalogue tables.  With ``--out`` the
 result is written there as Parquet (replacing older output); otherwise the
 first rows are shown.
@@ -17,13 +17,13 @@ import inspect
 import logging
 import sys
 
-from larder.plans import catalogue, catalogue_models
+from larder.plans import catalogue, catalogue_models, updates
 
 
 def catalogue_jobs() -> dict:
     """Public functions of the catalogue modules taking (spark, root, ...)."""
     jobs = {}
-    for module in (catalogue, catalogue_models):
+    for module in (catalogue, catalogue_models, updates):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

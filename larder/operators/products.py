@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.codes import code_is_numeric, code_is_padded, code_number
@@ -77,6 +77,37 @@ def latest_per_code(
     ).select("code", "versions", *[F.col(f"_latest.{f}").alias(f) for f in fields])
 
 
+def newer_versions(products: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per code, the latest row of ``typed`` if ``products`` has none as late.
+
+    The latest row has the largest ``last_modified_t``, then ``last_updated_t``; the
+    other columns settle ties.  Rows are reduced per task before the shuffle on both sides.
+    """
+    order = ["last_modified_t", "last_updated_t"]
+    others = [c for c in typed.columns if c not in ("code", *order)]
+    latest = typed.groupBy("code").agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    stored = products.groupBy("code").agg(F.max("last_modified_t").alias("_stored"))
+    newer = latest.join(stored, "code", "left").filter("_stored IS NULL OR _latest.last_modified_t > _stored")
+    return newer.select(*[c if c == "code" else F.col(f"_latest.{c}").alias(c) for c in typed.columns])
+
+
+def version_periods(dump: DataFrame) -> DataFrame:
+    """Every state of every product, with ``valid_from`` and ``valid_to``.
+
+    A product is known by its code without surrounding spaces and leading zeros.  Its
+    state at one ``last_modified_t`` is the row with the largest ``last_updated_t`` (null
+    lowest); rows that differ elsewhere all stay, equal ones count once.  A state is valid
+    until the product's next ``last_modified_t``; the latest has no end.
+    """
+    coded = dump.withColumn("product_code", F.ltrim(F.btrim("code"), F.lit("0"))).drop("code")
+    moment = ["product_code", "last_modified_t"]
+    latest = coded.groupBy(*moment).agg(F.max("last_updated_t").alias("_updated"))
+    following = F.lead("last_modified_t").over(Window.partitionBy("product_code").orderBy("last_modified_t"))
+    states = coded.join(latest.withColumn("_until", following), moment).filter("last_updated_t <=> _updated").drop("_updated").distinct()
+    others = [c for c in dump.columns if c not in ("code", "last_modified_t")]
+    return states.select("product_code", epoch_to_timestamp("last_modified_t").alias("valid_from"), epoch_to_timestamp("_until").alias("valid_to"), *others)
+
+
 def duplicate_codes(products: DataFrame, key: str = "code") -> DataFrame:
     """Per key occurring more than once: ``row_count`` and ``distinct_rows``.
 

@@ -311,8 +311,8 @@ def dump_to_typed_products(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/products")
 
 
-_NUMERIC_CODE_SQL = r"regexp_full_match(code, '\s*[0-9]{1,18}\s*')"
-_TYPED_OK_SQL = f"{_NUMERIC_CODE_SQL} AND NOT (" + " OR ".join(_missing_sql(c) for c in PRODUCT_COLUMNS[1:]) + ")"
+NUMERIC_CODE_SQL = r"regexp_full_match(code, '\s*[0-9]{1,18}\s*')"
+_TYPED_OK_SQL = f"{NUMERIC_CODE_SQL} AND NOT (" + " OR ".join(_missing_sql(c) for c in PRODUCT_COLUMNS[1:]) + ")"
 
 DUMP_TO_TYPED_PRODUCTS_SQL = (
     "SELECT CAST(trim(code, ' \t\n\r\f') AS BIGINT) AS code, product_name, "
@@ -332,7 +332,7 @@ def validate_dump_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 VALIDATE_DUMP_ROWS_SQL = (
-    f"SELECT code, last_modified_t, 'code_not_numeric' AS rule FROM food_dump WHERE NOT {_NUMERIC_CODE_SQL} "
+    f"SELECT code, last_modified_t, 'code_not_numeric' AS rule FROM food_dump WHERE NOT {NUMERIC_CODE_SQL} "
     r"UNION ALL SELECT code, last_modified_t, 'code_padded' FROM food_dump WHERE regexp_matches(code, '^\s|\s$') "
     "UNION ALL SELECT code, last_modified_t, 'feature_missing' FROM food_dump WHERE "
     + " OR ".join(_missing_sql(c) for c in FEATURES)
@@ -382,7 +382,7 @@ def code_number_collisions(spark: SparkSession, root: str) -> DataFrame:
 CODE_NUMBER_COLLISIONS_SQL = f"""
 SELECT code_number, list_sort(list(code)) AS texts, sum(text_rows)::BIGINT AS row_count
 FROM (SELECT CAST(trim(code, ' \t\n\r\f') AS BIGINT) AS code_number, code, count(*) AS text_rows
-      FROM food_dump WHERE {_NUMERIC_CODE_SQL} GROUP BY ALL)
+      FROM food_dump WHERE {NUMERIC_CODE_SQL} GROUP BY ALL)
 GROUP BY code_number HAVING count(*) >= 2
 """
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from larder.functions.guards import fail_if
 from larder.functions.times import parse_wall_time
 from larder.schema import ddl
+from larder.session import new_run_dir
 
 _WHOLE_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -32,6 +33,11 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet")
 
 
+def create_table_over(spark: SparkSession, table: str, path: str) -> None:
+    """Create a table over existing Parquet files, which stay where they are."""
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def table_is_empty(spark: SparkSession, table: str) -> bool:
     """True when the table holds no row; reads at most one row."""
     return spark.table(table).isEmpty()
@@ -156,3 +162,17 @@ def write_sorted(
     """Store rows as Parquet files sorted by ``key`` with disjoint key ranges,
     so readers can skip files by the key's min/max statistics."""
     sorted_by(df, key, num_partitions).write.mode(mode).parquet(path)
+
+
+def replace_rows(spark: SparkSession, table: str, df: DataFrame, key: str) -> None:
+    """Put new rows in the place of all rows of a table, in one step.
+
+    ``df`` may read the table itself.  The rows are written to a new folder, sorted by
+    ``key``, and the catalog then points the table there.  Until that moment, and if the job
+    stops before it, the table has its old rows.  The old files are left to whoever owns
+    them, so queries that still read them can finish.
+    """
+    path = f"{new_run_dir(spark, 'table-rows')}/rows"
+    write_sorted(df, path, key)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from larder.plans import catalogue, catalogue_models
+from larder.plans import catalogue, catalogue_models, updates
 
 TABLES = ["food_dump", "food_products", "product_subset", "word_lines"]
 
@@ -34,6 +34,9 @@ JOBS = [
     (catalogue.tokenize_lines, catalogue.TOKENIZE_LINES_SQL),
     (catalogue.ingredient_word_count, catalogue.INGREDIENT_WORD_COUNT_SQL),
     (catalogue.nutrient_outliers, catalogue.NUTRIENT_OUTLIERS_SQL),
+    (updates.merge_dump_into_products, updates.MERGE_DUMP_INTO_PRODUCTS_SQL),
+    (updates.repair_image_times, updates.REPAIR_IMAGE_TIMES_SQL),
+    (updates.build_product_history, updates.BUILD_PRODUCT_HISTORY_SQL),
     (catalogue_models.feature_correlations, catalogue_models.FEATURE_CORRELATIONS_SQL),
     (catalogue_models.assemble_features, catalogue_models.ASSEMBLE_FEATURES_SQL),
     (catalogue_models.fit_feature_scaler, catalogue_models.FIT_FEATURE_SCALER_SQL),
