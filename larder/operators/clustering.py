@@ -1,24 +1,28 @@
 """k-means and silhouette on feature arrays.
 
-Centres and per-cluster statistics are small (k rows of d numbers) and are
-turned into literal expressions, so assigning points, measuring cost and
-scoring run as narrow, code-generated projections followed by one
-aggregation.  No pairwise distances are formed: the mean squared distance
-from x to the points of a cluster C is ``x.x + mean_C(y.y) - 2 x.mean_C(y)``.
+Centres and per-cluster statistics are small (k rows of d numbers).  Assigning
+points and measuring cost are code-generated projections with the centres as
+literals; iterations and silhouettes compare whole blocks of rows with them in
+NumPy.  No pairwise distances are formed: the mean squared distance from x to the
+points of a cluster is that to the cluster's mean plus the cluster's own scatter.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.arrays import matrix_of, squared_distances
 from larder.operators.features import feature_pipeline
 from larder.schema import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL
 
@@ -28,13 +32,24 @@ def spread_for_iterations(df: DataFrame, partitions: int | None = None) -> DataF
     ``spark.sql.shuffle.partitions``.
 
     Iterative fits pass over the same cached rows many times and are CPU-bound;
-    a small file read as a few splits would keep most cores idle.  The start of
-    k-means depends on how rows are partitioned, so the number follows neither
-    the cores nor the input: equal settings give equal clusters on any machine.
+    a small file read as a few splits would keep most cores idle.
     """
     return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def distinct_points(df: DataFrame, features: list[str]) -> DataFrame:
+    """Each distinct feature row once, with ``copies``, its number of rows.
+
+    Rows are dealt and sorted by their content, so partitions hold the same points in
+    the same order however the input is split.  A point that holds much of the table
+    is one row.
+    """
+    columns = [F.col(f"`{c}`") for c in features]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("copies"))
+    return counted.repartition(partitions, *columns).sortWithinPartitions(*columns)
+
+
 def _elements(features_col: str, dims: int) -> list[Column]:
     return [F.col(f"`{features_col}`")[j] for j in range(dims)]
 
@@ -99,22 +114,23 @@ def kmeans_cost(df: DataFrame, centres: list[list[float]], features_col: str = "
     return dists.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).alias("points"))
 
 
-def nearest_centre_of_array(features: Column, centres: list[list[float]]) -> Column:
-    """Index of the nearest centre for an array column, centres given as one
-    array literal.
+def _sums_by_nearest_centre(points: DataFrame, centres: list[list[float]]) -> list:
+    """Per centre: ``c``, the number of points nearest to it and ``sums``, their sum."""
+    table = np.array(centres, float)
+    k, dims = table.shape
 
-    Same distances and tie rule as ``assign_nearest_centre``, but the centres are a
-    single literal passed by reference rather than inlined numbers, so
-    iterating with new centres reuses the compiled code.
-    """
-    table = F.lit([[float(v) for v in c] for c in centres])
-    dists = F.transform(
-        table,
-        lambda c: F.aggregate(
-            F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t
-        ),
-    )
-    return F.array_position(dists, F.array_min(dists)) - 1
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = np.zeros(k, np.int64), np.zeros((k, dims))
+        for batch in batches:
+            x = matrix_of(batch.column("x"))
+            nearest = squared_distances(x, table).argmin(1)
+            counts += np.bincount(nearest, minlength=k)
+            for j in range(dims if len(x) else 0):
+                sums[:, j] += np.bincount(nearest, x[:, j], k)
+        yield pa.RecordBatch.from_arrays([pa.array(range(k), pa.int32()), pa.array(counts), pa.array(list(sums))], ["c", "n", "sums"])
+
+    partial = points.mapInArrow(add_up, "c int, n long, sums array<double>")
+    return partial.groupBy("c").agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[j]) for j in range(dims)]).alias("sums")).collect()
 
 
 def lloyd_kmeans(
@@ -135,28 +151,22 @@ def lloyd_kmeans(
     points nearest to each, and the number of iterations run.  The points
     are persisted for the iterations.
     """
-    dims = len(init_centres[0])
     points = spread_for_iterations(df.select(F.col(f"`{features_col}`").alias("x")))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    x = F.col("x")
     centres = [list(map(float, c)) for c in init_centres]
     iterations = 0
     try:
         for _ in range(max_iter):
             iterations += 1
-            stats = (
-                points.groupBy(nearest_centre_of_array(x, centres).alias("c"))
-                .agg(*[F.avg(x[j]).alias(f"m{j}") for j in range(dims)])
-                .collect()
-            )
             moved = list(centres)
-            for row in stats:
-                moved[row["c"]] = [float(row[f"m{j}"]) for j in range(dims)]
+            for row in _sums_by_nearest_centre(points, centres):
+                if row["n"]:
+                    moved[row["c"]] = [s / row["n"] for s in row["sums"]]
             shift = max(math.dist(a, b) for a, b in zip(centres, moved))
             centres = moved
             if shift <= tol:
                 break
-        counts = dict(points.groupBy(nearest_centre_of_array(x, centres).alias("c")).count().collect())
+        counts = {row["c"]: row["n"] for row in _sums_by_nearest_centre(points, centres)}
     finally:
         points.unpersist()
     return centres, [int(counts.get(i, 0)) for i in range(len(centres))], iterations
@@ -186,56 +196,42 @@ def silhouette_points(df: DataFrame, features_col: str, label_col: str, dims: in
     points of the point's cluster, ``b`` the smallest mean distance to
     another cluster; ``s = (b - a) / max(a, b)``, 0 for a point alone in its
     cluster or when a = b = 0.  One aggregation gathers per-cluster counts,
-    sums, squared-norm sums and ranges (one small row per cluster); distances to
-    a cluster of one repeated point are taken directly, free of rounding; fewer than two
-    clusters fail.
+    sums, squared-norm sums and ranges, one small row per cluster, which every
+    task holds as a matrix.  A cluster of one repeated point has no scatter, free of
+    rounding; fewer than two clusters fail.
     """
     labelled = df.withColumn("label", F.col(f"`{label_col}`"))
-    points, xs = _unpacked(labelled, features_col, dims, list(keep) + ["label"])
+    points, xs = _unpacked(labelled, features_col, dims, ["label"])
     stats = _cluster_stats(points, xs)
     if len(stats) < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {len(stats)}")
-    carry = [F.col(f"`{k}`") for k in keep] + [F.col("label")]
-    norm = xs[0] * xs[0]
-    for x in xs[1:]:
-        norm = norm + x * x
-    with_norm = points.select(*carry, norm.alias("_nn"), *xs)
-    # Mean squared distance from each point to every cluster, one column each.
-    mean_dists = []
-    for i, row in enumerate(stats):
-        if all(row[f"lo{j}"] == row[f"hi{j}"] for j in range(dims)):  # one repeated point
-            mean_dists.append(squared_distance(xs, [row[f"lo{j}"] for j in range(dims)]).alias(f"_md{i}"))
-            continue
-        n = row["n"]
-        mean = [row[f"s{j}"] / n for j in range(dims)]
-        dot = xs[0] * F.lit(mean[0])
-        for x, m in zip(xs[1:], mean[1:]):
-            dot = dot + x * F.lit(m)
-        mean_dist = F.col("_nn") + F.lit(row["norm_sum"] / n) - F.lit(2.0) * dot
-        mean_dists.append(F.greatest(F.lit(0.0), mean_dist).alias(f"_md{i}"))
-    per_cluster = with_norm.select(*carry, *mean_dists)
-    label = F.col("label")
-    own_terms, other_terms, own_sizes = [], [], []
-    for i, row in enumerate(stats):
-        n = row["n"]
-        md = F.col(f"_md{i}")
-        is_own = label.eqNullSafe(F.lit(row["label"]))
-        own_terms.append(F.when(is_own, md * F.lit(n / (n - 1)) if n > 1 else F.lit(0.0)))
-        own_sizes.append(F.when(is_own, F.lit(n)))
-        other_terms.append(F.when(~is_own, md))
-    ab = per_cluster.select(
-        *carry,
-        F.coalesce(*own_terms).alias("_a"),
-        F.least(*other_terms).alias("_b"),
-        F.coalesce(*own_sizes).alias("_size"),
-    )
-    a, b = F.col("_a"), F.col("_b")
-    s = (
-        F.when(F.col("_size") <= 1, F.lit(0.0))
-        .when(F.greatest(a, b) <= 0, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return ab.select(*carry, s.alias("s"))
+    sizes = np.array([row["n"] for row in stats], float)
+    low, high = (np.array([[row[f"{side}{j}"] for j in range(dims)] for row in stats], float) for side in ("lo", "hi"))
+    means = np.array([[row[f"s{j}"] for j in range(dims)] for row in stats], float) / sizes[:, None]
+    scatter = np.maximum(0.0, np.array([row["norm_sum"] for row in stats]) / sizes - (means * means).sum(1))
+    single = (low == high).all(1)
+    means[single], scatter[single] = low[single], 0.0
+
+    numbered = df.sparkSession.createDataFrame([(row["label"], i) for i, row in enumerate(stats)], T.StructType([T.StructField("_label", labelled.schema["label"].dataType), T.StructField("_own", T.IntegerType())]))
+    carried = [*keep, "label"]
+    own = labelled.join(F.broadcast(numbered), F.col("label").eqNullSafe(F.col("_label"))).select(*[F.col(f"`{c}`") for c in carried], "_own", F.col(f"`{features_col}`").alias("_x"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, (1 << 20) // len(stats))
+        for batch in batches:
+            for part in (batch.slice(k, step) for k in range(0, len(batch), step)):
+                label, rows = part.column("_own").to_numpy(), np.arange(len(part))
+                distance = squared_distances(matrix_of(part.column("_x")), means) + scatter
+                others = np.maximum(sizes[label] - 1, 1)
+                a = distance[rows, label] * sizes[label] / others
+                distance[rows, label] = np.inf
+                b = distance.min(1)
+                largest = np.maximum(a, b)
+                s = np.where((sizes[label] > 1) & (largest > 0), (b - a) / np.where(largest > 0, largest, 1), 0.0)
+                yield pa.RecordBatch.from_arrays([*[part.column(k) for k in range(len(carried))], pa.array(s)], [*carried, "s"])
+
+    schema = T.StructType([*[own.schema[c] for c in carried], T.StructField("s", T.DoubleType())])
+    return own.mapInArrow(score, schema)
 
 
 def silhouette_score(df: DataFrame, features_col: str, label_col: str, dims: int) -> DataFrame:
@@ -259,6 +255,37 @@ def cluster_profile(df: DataFrame, label_col: str, features: list[str]) -> DataF
     )
 
 
+def cluster_attributes(df: DataFrame, label_col: str = "prediction") -> DataFrame:
+    """Per label: its rows, the means of the grade score, the additives and the
+    completeness of its products, and the share of each processing group."""
+    means = [F.avg(c).alias(f"mean_{c}") for c in ("nutriscore_score", "additives_n", "completeness")]
+    shares = [F.avg((F.col("nova_group") == group).cast("double")).alias(f"nova_{group}_share") for group in (1, 2, 3, 4)]
+    return df.groupBy(F.col(f"`{label_col}`").alias("prediction")).agg(F.count(F.lit(1)).alias("rows"), *means, *shares)
+
+
+def cluster_categories(labelled: DataFrame, categories: DataFrame) -> DataFrame:
+    """Which categories fill each cluster, and how over-represented they are there.
+
+    ``labelled`` has code and prediction, one row per product row; ``categories`` has code
+    and category, in any number of rows.  Returns, for each label and category that
+    occur together: product_rows (product rows of the label in the category),
+    cluster_share (of the label's rows) and lift (that share divided by the category's
+    share of all rows).  Products without a category count under null.
+
+    Both sides are reduced to counts and distinct pairs before they meet, so neither a
+    code nor a category with very many rows gathers in one task.
+    """
+    products = labelled.groupBy("code", "prediction").agg(F.count(F.lit(1)).alias("rows"))
+    together = products.join(categories.select("code", "category").distinct(), "code", "left")
+    counts = together.groupBy("prediction", "category").agg(F.sum("rows").alias("product_rows"))
+    labels = labelled.groupBy("prediction").agg(F.count(F.lit(1)).alias("_label_rows"))
+    everywhere = F.sum("product_rows").over(Window.partitionBy("category"))
+    share = F.col("product_rows") / F.col("_label_rows")
+    total = labels.agg(F.sum("_label_rows").alias("_all_rows"))
+    joined = counts.withColumn("_category_rows", everywhere).join(F.broadcast(labels), "prediction").crossJoin(F.broadcast(total))
+    return joined.select("prediction", "category", "product_rows", share.alias("cluster_share"), (share / (F.col("_category_rows") / F.col("_all_rows"))).alias("lift"))
+
+
 def kmeans_estimator(
     k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED, features_col: str = "scaled_features"
 ) -> KMeans:
@@ -266,22 +293,32 @@ def kmeans_estimator(
     return KMeans(featuresCol=features_col, predictionCol="prediction", k=k, maxIter=max_iter, seed=seed)
 
 
-def clustering_pipeline(
-    features: list[str], k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED
-) -> Pipeline:
-    """Assemble, scale and cluster raw feature columns in one ML pipeline, so
-    the fitted model can score raw rows."""
-    return Pipeline(stages=feature_pipeline(features) + [kmeans_estimator(k, max_iter, seed)])
+def fit_clustering(
+    df: DataFrame, features: list[str], k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED
+) -> PipelineModel:
+    """Assemble, scale and cluster raw feature columns; the fitted model scores raw rows.
+
+    Where k-means starts depends on the points and the seed alone, not on how the
+    input is cut into files and splits: it is fitted on ``distinct_points``, weighted by
+    their copies.
+    """
+    assembler, scaler = feature_pipeline(features)
+    scaling = PipelineModel([assembler, scaler.fit(assembler.transform(df))])
+    points = scaling.transform(distinct_points(df, features)).select("scaled_features", "copies")
+    return PipelineModel([*scaling.stages, kmeans_estimator(k, max_iter, seed).setWeightCol("copies").fit(points)])
 
 
-def evaluate_silhouette(predictions: DataFrame, features_col: str = "scaled_features") -> float:
-    """Mean squared-Euclidean silhouette of ML predictions."""
+def evaluate_silhouette(predictions: DataFrame, features_col: str = "scaled_features", copies_col: str | None = None) -> float:
+    """Mean squared-Euclidean silhouette of ML predictions, each row counted as often
+    as ``copies_col`` says."""
     evaluator = ClusteringEvaluator(
         featuresCol=features_col,
         predictionCol="prediction",
         metricName="silhouette",
         distanceMeasure="squaredEuclidean",
     )
+    if copies_col:
+        evaluator = evaluator.setWeightCol(copies_col)
     return float(evaluator.evaluate(predictions))
 
 

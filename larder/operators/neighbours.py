@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.arrays import matrix_of, squared_distances
 from larder.operators.features import scale_features
 from larder.session import materialised
 
@@ -119,10 +120,7 @@ class Best:
         step = max(1, _PAIRS_AT_ONCE // len(leaf.scores))
         for part in (who[k : k + step] for k in range(0, len(who), step)):
             seekers = self.rows.at(part)
-            squares = np.zeros((len(part), len(leaf.scores)))
-            for x, y in zip(seekers.points.T, leaf.points.T):
-                difference = x[:, None] - y
-                squares += difference * difference
+            squares = squared_distances(seekers.points, leaf.points)
             own = seekers.codes[:, None]
             squares[(leaf.scores >= seekers.scores[:, None]) | ((leaf.codes == own) & (leaf.other_codes == own))] = np.inf
             nearest = squares.argmin(1)
@@ -150,13 +148,9 @@ def search(seekers: Rows, distance: np.ndarray, points: Rows, slack: float) -> B
     return best
 
 
-def _matrix(points: pa.ListArray) -> np.ndarray:
-    return points.flatten().to_numpy().reshape(len(points), -1) if len(points) else np.zeros((0, 1))
-
-
 def _rows(table: pa.Table, other_code: str) -> Rows:
     """The rows of a table with x, score, code and another code."""
-    return Rows(_matrix(table.column("x").combine_chunks()), *[table.column(c).to_numpy() for c in ("score", "code", other_code)])
+    return Rows(matrix_of(table.column("x").combine_chunks()), *[table.column(c).to_numpy() for c in ("score", "code", other_code)])
 
 
 def _fit_cells(points: DataFrame) -> tuple[list, int]:
@@ -164,7 +158,7 @@ def _fit_cells(points: DataFrame) -> tuple[list, int]:
     total = points.count()
     share = min(1.0, SAMPLE_POINTS / max(total, 1))
     chosen = points.select("x").filter(F.pmod(F.xxhash64("x"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE_POINTS).toArrow()
-    sample = _matrix(chosen.column("x").combine_chunks())
+    sample = matrix_of(chosen.column("x").combine_chunks())
     cells = min(MAX_CELLS, max(1, total // CELL_POINTS))
     groups, tree = cut_in_halves(sample, max(1, -(-len(sample) // cells)))
     return tree, len(groups)
@@ -173,7 +167,7 @@ def _fit_cells(points: DataFrame) -> tuple[list, int]:
 def _with_cell(points: DataFrame, tree: list) -> DataFrame:
     @F.arrow_udf("int")
     def cell(x: pa.Array) -> pa.Array:
-        return pa.array(cell_of(tree, _matrix(x)))
+        return pa.array(cell_of(tree, matrix_of(x)))
 
     return points.withColumn("cell", cell("x"))
 
@@ -195,7 +189,7 @@ def _cells_to_open(seekers: DataFrame, boxes: Boxes, slack: float | None) -> Dat
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 part = batch.slice(begin, 1000)
-                bounds = boxes.distances(_matrix(part.column("x")), part.column("score").to_numpy())
+                bounds = boxes.distances(matrix_of(part.column("x")), part.column("score").to_numpy())
                 first = bounds.argmin(1)
                 if slack is None:
                     rows = np.flatnonzero(np.isfinite(bounds.min(1)))

@@ -91,6 +91,16 @@ def newer_versions(products: DataFrame, typed: DataFrame) -> DataFrame:
     return newer.select(*[c if c == "code" else F.col(f"_latest.{c}").alias(c) for c in typed.columns])
 
 
+def product_categories(dump: DataFrame) -> DataFrame:
+    """(code, category) for every tag of every dump row whose code is a number.
+
+    Tags are separated by commas; spaces around them don't count, and empty ones are
+    left out.
+    """
+    tags = dump.select(code_number("code").alias("code"), F.explode(F.split("categories_tags", ",")).alias("category"))
+    return tags.withColumn("category", F.btrim("category")).filter("code IS NOT NULL AND category <> ''")
+
+
 def version_periods(dump: DataFrame) -> DataFrame:
     """Every state of every product, with ``valid_from`` and ``valid_to``.
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from larder.functions.missing import missing_condition
 from larder.functions.times import epoch_to_timestamp
 from larder.operators.cleaning import missing_counts, select_id_and_numeric_columns
 from larder.operators.sampling import head_rows, sample_exact
-from larder.schema import SUBSET_HEAD_ROWS, SUBSET_SAMPLE_ROWS, SUBSET_SEED, SUBSET_TEXT_TIME_COLUMNS
-from larder.sources.files import read_csv, write_csv
+from larder.schema import DUMP_SCHEMA, SUBSET_HEAD_ROWS, SUBSET_SAMPLE_ROWS, SUBSET_SEED, SUBSET_TEXT_TIME_COLUMNS
+from larder.sources.files import read_csv, read_typed_missing_tokens, write_csv
 
 POSITION = "row_position"
 
@@ -87,3 +88,16 @@ def clean_dump(spark: SparkSession, dump: DataFrame, out_path: str) -> DataFrame
     clean, _ = clean_columns(dump)
     readable_times(clean).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def clean_dump_file(spark: SparkSession, dump_path: str, out_path: str, schema: T.StructType = DUMP_SCHEMA) -> DataFrame:
+    """Clean every row of a gzipped, tab-separated dump into a headed CSV file set.
+
+    Missing values may be written as any of ``MISSING_TOKENS``.  The cleaning is that of
+    ``clean_columns`` over the whole file; older output is replaced.  Returns the written
+    rows.
+    """
+    clean, _ = clean_columns(read_typed_missing_tokens(spark, dump_path, schema, sep="\t"))
+    out = readable_times(clean)
+    write_csv(out, out_path)
+    return read_csv(spark, out_path, schema=out.schema)

@@ -9,9 +9,9 @@ CSV conventions used throughout:
 * zone-less times are written as ``yyyy-MM-dd HH:mm:ss``;
 * a null is written as ``\\N`` and an empty string as ``""``, so the two stay
   apart; on read an unquoted empty field is null as well;
-* with ``escaped`` on both sides, a text that starts with a backslash gets a
-  second one in the file, so the text ``\\N`` isn't taken for a null.  Files from
-  elsewhere are read without it.
+* a text that starts with a backslash gets a second one in the file, so the text
+  ``\\N`` isn't taken for a null.  Files from elsewhere are read, and files for
+  others written, with ``escaped=False``.
 
 Gzip and multi-line files cannot be split, so each file is read by one task;
 writers therefore produce one file per partition and readers parallelise over
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.guards import fail_if
 from larder.schema import MISSING_TOKENS
 
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -48,7 +49,7 @@ def _texts_replaced(df: DataFrame, prefix: str, change) -> DataFrame:
     return df.select(*[F.when(v.startswith(prefix), change(v)).otherwise(v).alias(c) if c in texts else v for c, v in columns.items()])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = False, **options) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = True, **options) -> None:
     """Write a headed CSV file set without an index, replacing old output."""
     if escaped:
         df = _texts_replaced(df, "\\", lambda v: F.concat(F.lit("\\"), v))
@@ -60,7 +61,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer_schema: bool = False,
-    escaped: bool = False,
+    escaped: bool = True,
     **options,
 ) -> DataFrame:
     """Read a headed CSV file set.
@@ -78,7 +79,7 @@ def read_csv(
     return _texts_replaced(rows, "\\\\", lambda v: v.substr(F.lit(2), F.length(v))) if escaped else rows
 
 
-def write_tsv_gzip(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = False) -> None:
+def write_tsv_gzip(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = True) -> None:
     """Write gzipped, tab-separated text with a header line.
 
     Doubles use Java's round-trip decimal form and NaN is written as ``NaN``,
@@ -87,7 +88,7 @@ def write_tsv_gzip(df: DataFrame, path: str, mode: str = "overwrite", escaped: b
     write_csv(df, path, mode=mode, escaped=escaped, sep="\t", compression="gzip")
 
 
-def read_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType, escaped: bool = False) -> DataFrame:
+def read_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType, escaped: bool = True) -> DataFrame:
     """Read gzipped tab-separated text written by ``write_tsv_gzip``."""
     return read_csv(spark, path, schema=schema, escaped=escaped, sep="\t")
 
@@ -154,3 +155,24 @@ def read_csv_missing_tokens(
         else:
             typed.append(col)
     return cleaned.select(*typed)
+
+
+def read_typed_missing_tokens(
+    spark: SparkSession, path: str, schema: T.StructType, tokens: tuple[str, ...] = MISSING_TOKENS, **options
+) -> DataFrame:
+    """Read a headed file from elsewhere whose missing values are written as several tokens.
+
+    A field that is exactly one of ``tokens`` is null, in any column; an empty one always
+    is.  All others must spell a value of the column's type, or the job fails.  Texts are
+    kept as they are.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = read_csv(spark, path, schema=texts, escaped=False, **{"nullValue": "", "emptyValue": "", **options})
+    columns = []
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        value = text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+        wrong = F.concat(F.lit(f"not a {field.dataType.simpleString()} for column {field.name}: "), text)
+        present = text.isNotNull() & ~text.isin("", *tokens)
+        columns.append(F.when(present, fail_if(value.isNull(), value, wrong)).alias(field.name))
+    return raw.select(*columns)

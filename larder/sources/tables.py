@@ -143,6 +143,15 @@ def insert_typed(
     typed.write.insertInto(table)
 
 
+def append_sorted(df: DataFrame, table: str, key: str) -> None:
+    """Append rows in files sorted by ``key``, leaving the rows already there.
+
+    The files of one append share no key but at their ends; a key with many rows fills
+    several files.
+    """
+    sorted_by(df, key).write.insertInto(table)
+
+
 def load_if_empty(spark: SparkSession, source: DataFrame, table: str, sort_key: str | None = None) -> bool:
     """Insert ``source`` only when ``table`` has no row; return whether it did.
 

@@ -70,8 +70,8 @@ def test_nearest_centre_and_cost_match_numpy_with_ties(spark):
     assert got[len(pts) - 2] == 1
     cost = clustering.kmeans_cost(df, centres).first()
     assert cost.points == len(pts) and cost.cost == pytest.approx(d.min(axis=1).sum(), rel=1e-12)
-    arr = df.select(clustering.nearest_centre_of_array(df.scaled_features, centres).alias("p")).collect()
-    assert [r.p for r in arr] == [got[i] for i in range(len(pts))]
+    _, sizes, _ = clustering.lloyd_kmeans(df, centres, max_iter=0)
+    assert sizes == [list(got.values()).count(k) for k in range(len(centres))]
 
 
 def _numpy_lloyd(pts, centres, max_iter=20, tol=1e-4):
@@ -108,7 +108,7 @@ def test_pipeline_labels_rows_with_nearest_fitted_centre(spark, scratch):
     pts = np.concatenate([rng.normal(c, 0.3, size=(40, 2)) for c in (0, 6, 12)])
     rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(pts)]
     df = spark.createDataFrame(rows, "code bigint, a double, b double")
-    model = clustering.clustering_pipeline(["a", "b"], k=3, max_iter=20, seed=42).fit(df)
+    model = clustering.fit_clustering(df, ["a", "b"], k=3, max_iter=20, seed=42)
     out = model.transform(df)
     labels = {r.code: r.prediction for r in out.collect()}
     assert set(labels.values()) == {0, 1, 2}
@@ -126,7 +126,7 @@ def test_pipeline_labels_rows_with_nearest_fitted_centre(spark, scratch):
 def test_fewer_distinct_points_than_k_give_fewer_labels(spark):
     rows = [(i, float(i % 3), 0.0) for i in range(30)]
     df = spark.createDataFrame(rows, "code bigint, a double, b double")
-    model = clustering.clustering_pipeline(["a", "b"], k=10).fit(df)
+    model = clustering.fit_clustering(df, ["a", "b"], k=10)
     assert model.transform(df).select("prediction").distinct().count() == 3
 
 
@@ -148,7 +148,7 @@ def test_fit_recovers_planted_groups(spark, data_dir):
         (((F.col("c_custkey") * 3) % 10) * 1000 + F.col("c_nationkey") / 25).alias("y"),
         (F.col("c_custkey") % 10).alias("group"),
     )
-    model = clustering.clustering_pipeline(["x", "y"], k=10, max_iter=20, seed=42).fit(planted)
+    model = clustering.fit_clustering(planted, ["x", "y"], k=10, max_iter=20, seed=42)
     labelled = model.transform(planted).select("group", "prediction").distinct().collect()
     assert len(labelled) == 10
     assert len({r.group for r in labelled}) == 10 and len({r.prediction for r in labelled}) == 10
@@ -169,3 +169,32 @@ def test_silhouette_of_clusters_of_one_point_is_zero(spark):
         point = [random.Random(seed + j / 100).uniform(0, 50) for j in range(12)]
         df = spark.createDataFrame([(point, k % 3 == 0) for k in range(10 + seed)], "x array<double>, label boolean")
         assert {r.s for r in clustering.silhouette_points(df, "x", "label", 12).collect()} == {0.0}
+
+
+def test_clusters_do_not_depend_on_how_rows_are_split(spark):
+    """Overlapping groups, so that another start gives other clusters."""
+    rng = np.random.default_rng(4)
+    rows = [(i, *map(float, p)) for i, p in enumerate(rng.gamma(1.0, 3.0, size=(3000, 4)))]
+    rows += [(i, *rows[7][1:]) for i in range(3000, 4500)]
+    df = spark.createDataFrame(rows, "code bigint, a double, b double, c double, d double")
+    found = []
+    for n, order in ((1, "code"), (3, "a"), (10, "d")):
+        split = df.repartitionByRange(n, order)
+        labels = clustering.fit_clustering(split, ["a", "b", "c", "d"], k=8).transform(split).select("code", "prediction")
+        found.append(dict(labels.collect()))
+    assert found[0] == found[1] == found[2]
+
+
+def test_silhouette_of_thousands_of_clusters(spark):
+    rng = np.random.default_rng(12)
+    pts, labels = rng.normal(size=(6000, 3)) * 50, np.arange(6000) % 5000
+    got = {r.code: r.s for r in clustering.silhouette_points(_points(spark, pts, labels), "scaled_features", "label", 3, keep=["code"]).collect()}
+    assert len(got) == 6000 and all(got[i] == 0 for i in range(1000, 5000))
+    means = np.stack([pts[labels == c].mean(0) for c in range(5000)])
+    for i in (0, 17, 5500):
+        own = labels[i]
+        pair = pts[labels == own]
+        spread = np.array([((pts[labels == c] - means[c]) ** 2).sum(1).mean() for c in range(5000)])
+        b = np.delete(((means - pts[i]) ** 2).sum(1) + spread, own).min()
+        a = ((pair[0] - pair[1]) ** 2).sum()
+        assert got[i] == pytest.approx((b - a) / max(a, b), rel=1e-9)

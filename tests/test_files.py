@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.sources import files
@@ -89,7 +90,22 @@ def test_csv_with_many_missing_tokens_is_typed_from_content(spark, scratch):
 def test_texts_with_backslashes_survive(spark, scratch):
     rows = [(k, t) for k, t in enumerate(["\\N", "\\", "\\\\N", "a\\N", "", None, "\\\"x\\"])]
     df = spark.createDataFrame(rows, "k int, t string")
-    files.write_csv(df, f"{scratch}/csv", escaped=True)
-    files.write_tsv_gzip(df, f"{scratch}/tsv", escaped=True)
-    assert sorted(map(tuple, files.read_csv(spark, f"{scratch}/csv", df.schema, escaped=True).collect())) == rows
-    assert sorted(map(tuple, files.read_tsv_gzip(spark, f"{scratch}/tsv", df.schema, escaped=True).collect())) == rows
+    files.write_csv(df, f"{scratch}/csv")
+    files.write_tsv_gzip(df, f"{scratch}/tsv")
+    assert sorted(map(tuple, files.read_csv(spark, f"{scratch}/csv", df.schema).collect())) == rows
+    assert sorted(map(tuple, files.read_tsv_gzip(spark, f"{scratch}/tsv", df.schema).collect())) == rows
+
+
+def test_typed_read_takes_every_missing_token_and_fails_on_others(spark, scratch):
+    from larder.schema import MISSING_TOKENS
+
+    rows = [("a", "1"), ("\\N", "2.5"), (" NA", "NaN"), *[(t, t) for t in MISSING_TOKENS], (None, None)]
+    df = spark.createDataFrame(rows, "name string, x string")
+    schema = spark.createDataFrame([], "name string, x double").schema
+    write = lambda rows, path: files.write_csv(rows, path, escaped=False, nullValue="", emptyValue="")
+    write(df, f"{scratch}/tokens")
+    found = files.read_typed_missing_tokens(spark, f"{scratch}/tokens", schema).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([("a", 1.0), ("\\N", 2.5), (" NA", None), *[(None, None)] * (len(MISSING_TOKENS) + 1)], key=repr)
+    write(spark.createDataFrame([("a", "1,5")], "name string, x string"), f"{scratch}/wrong")
+    with pytest.raises(Exception, match="not a double for column x"):
+        files.read_typed_missing_tokens(spark, f"{scratch}/wrong", schema).collect()

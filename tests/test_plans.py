@@ -60,6 +60,13 @@ def _subset_row(code, name="n, \"q\"", created="2020-01-01 00:00:00"):
     )
 
 
+def test_a_name_like_the_null_token_is_ingested(spark, scratch):
+    path = _subset_file(spark, scratch, [_subset_row("5", name="\\N"), _subset_row("6", name="\\\\N")])
+    tables = CatalogTables(f"ingest_{uuid.uuid4().hex[:8]}")
+    assert ingest_subset(spark, path, tables, location=f"{scratch}/db")
+    assert sorted(r.product_name for r in spark.table(tables.product_table).collect()) == ["\\N", "\\\\N"]
+
+
 def test_ingest_loads_once_and_rejects_bad_rows(spark, scratch):
     good = _subset_file(spark, scratch, [_subset_row("5"), _subset_row("3"), _subset_row("3")])
     tables = CatalogTables(f"ingest_{uuid.uuid4().hex[:8]}")
