@@ -3,25 +3,51 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.sources.catalog import BLOCK_COLUMN, FILE_COLUMN, ROW_COLUMN, SEQ_COLUMN
 
-# Largest number of file offsets broadcast to every task by head_rows.
+# Largest number of file offsets broadcast to every task by number_rows.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Largest number of files named in the scan's filter by head_rows.
+# Largest number of files named in the scan's filter by number_rows.
 FILE_FILTER_LIMIT = 1_000
 
 # Largest number of rows one task sorts when an exact sample is cut.
 BAND_ROW_LIMIT = 100_000
 
 
+def first_files(df: DataFrame, n: int) -> DataFrame:
+    """The part of a file scan with stored order that holds its first ``n`` rows.
+
+    Files are counted in order of their path, a few at first and then more at a time,
+    until there are enough rows; later files are never opened.
+    """
+    files = sorted(re.sub("^file:/+", "file:/", f) for f in df.inputFiles())
+    path, rows, counted = F.col(FILE_COLUMN), 0, 0
+    while rows < n and counted < len(files):
+        upto = min(len(files), 4 * counted + 1)
+        after = path > files[counted - 1] if counted else F.lit(True)
+        rows += df.filter(after & (path <= files[upto - 1])).count()
+        counted = upto
+    return df.filter(path <= files[counted - 1]) if counted < len(files) else df
+
+
 def head_rows(df: DataFrame, n: int, position_col: str = "row_position") -> DataFrame:
     """The first ``n`` rows in stored order (file path, then place in file).
 
+    ``df`` carries its stored order, as for ``number_rows``, which adds the 1-based
+    ``row_position``.
+    """
+    return number_rows(first_files(df, n), position_col, n)
+
+
+def number_rows(df: DataFrame, position_col: str = "row_position", n: int = 1 << 62) -> DataFrame:
+    """Rows with their 1-based position in stored order, up to the ``n``-th.
+
     ``df`` carries its stored order, either as file and in-file row index
     (Parquet, ``catalog.load_with_position``) or as file, split start and
     in-split sequence (any format, ``catalog.with_scan_order``).  Rows are
@@ -29,8 +55,7 @@ def head_rows(df: DataFrame, n: int, position_col: str = "row_position") -> Data
     each one's first position, and rows are kept by position, so no task
     sorts or collects the data.  Only files or splits starting before
     position ``n`` take part; their offsets (one small row each) are
-    broadcast when few enough.  Adds the 1-based ``row_position`` and drops
-    the order columns.
+    broadcast when few enough.  The order columns are dropped.
     """
     if ROW_COLUMN in df.columns:
         units, order = [FILE_COLUMN], [FILE_COLUMN]

@@ -36,12 +36,12 @@ def lines_of(df: DataFrame, text_col: str) -> DataFrame:
     return df.select(F.explode(split_lines(text_col)).alias("value"))
 
 
-def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent words of a word count: ``word``, ``est_count``.
+def approx_top_words(lines: DataFrame, n: int = 100, text_col: str = "value", tracked: int = 100_000) -> DataFrame:
+    """The ``n`` most frequent tokens, about: ``word`` and ``est_count``.
 
-    Counts come from the exact grouped count, so they are exact; the top-n
-    runs as a per-task top-n followed by a merge of n rows per task.
+    Each task keeps a sketch of at most ``tracked`` words, and only sketches are merged.
+    An estimate is off by at most 5 / ``tracked`` of all tokens, and so a word can take
+    the place of another only if their counts are as near as twice that.
     """
-    return counts.orderBy(F.col("count").desc(), F.col("word")).limit(n).select(
-        "word", F.col("count").alias("est_count")
-    )
+    top = words(lines, text_col).agg(F.expr(f"approx_top_k(word, {int(n)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("word", "est_count"))

@@ -12,14 +12,13 @@ returns; tests compare the two.
 from __future__ import annotations
 
 import logging
-import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.functions.times import epoch_to_timestamp, parse_wall_time
 from larder.operators import cleaning, products, profiling, text
-from larder.operators.sampling import head_rows, sample_exact
+from larder.operators.sampling import head_rows, number_rows, sample_exact
 from larder.plans.subset import build_subset, clean_dump
 from larder.schema import (
     DUMP_SCHEMA,
@@ -192,7 +191,7 @@ def sample_exact_rows(
     position in the whole table), and the same seed gives the same rows whatever
     the partitioning, the folder or the cut into files.
     """
-    numbered = head_rows(load_with_position(spark, root, "food_products"), sys.maxsize)
+    numbered = number_rows(load_with_position(spark, root, "food_products"))
     return sample_exact(numbered, n, seed, ["row_position"]).drop("row_position")
 
 
@@ -481,9 +480,11 @@ GROUP BY word
 
 
 def approx_top_words(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent tokens of the text lines, with exact counts from
-    a grouped count and a per-task top-n."""
-    return text.top_words(text.count_words(load(spark, root, "word_lines")), n)
+    """The ``n`` most frequent tokens of the text lines with their estimated counts.
+
+    For text with more different words than anyone wants to shuffle: each task sends one
+    small sketch."""
+    return text.approx_top_words(load(spark, root, "word_lines"), n)
 
 
 WORD_COUNT_SQL = """

@@ -198,3 +198,20 @@ def test_silhouette_of_thousands_of_clusters(spark):
         b = np.delete(((means - pts[i]) ** 2).sum(1) + spread, own).min()
         a = ((pair[0] - pair[1]) ** 2).sum()
         assert got[i] == pytest.approx((b - a) / max(a, b), rel=1e-9)
+
+
+def test_categories_of_clusters(spark):
+    labelled = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (2, 0), (3, 1), (4, 1)], "code bigint, prediction bigint")
+    categories = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (4, "b"), (9, "c")], "code bigint, category string")
+    got = {(r.prediction, r.category): (r.product_rows, r.cluster_share, r.lift) for r in clustering.cluster_categories(labelled, categories).collect()}
+    assert got == {
+        (0, "a"): (3, 1.0, pytest.approx(1.0 / (4 / 6))), (0, "b"): (2, 2 / 3, pytest.approx(2 / 3 / (4 / 6))),
+        (1, "a"): (1, 1 / 3, pytest.approx(1 / 3 / (4 / 6))), (1, "b"): (2, 2 / 3, pytest.approx(2 / 3 / (4 / 6))),
+        (1, None): (1, 1 / 3, pytest.approx(1 / 3 / (1 / 6))),
+    }
+
+
+def test_attributes_of_clusters(spark):
+    rows = [(0, 5.0, 1.0, 0.5, 4.0), (0, 7.0, 3.0, 1.0, 1.0), (2, 1.0, 0.0, 0.0, 3.0)]
+    df = spark.createDataFrame(rows, "prediction bigint, nutriscore_score double, additives_n double, completeness double, nova_group double")
+    assert sorted(map(tuple, clustering.cluster_attributes(df).collect())) == [(0, 2, 6.0, 2.0, 0.75, 0.5, 0.0, 0.0, 0.5), (2, 1, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0)]

@@ -83,3 +83,8 @@ def test_head_broadcasts_only_the_file_offsets(spark, root):
     plan = plan_of(catalogue.head_rows_file_order(spark, root, 100))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_top_words_shuffle_sketches_only(spark, root):
+    plan = plan_of(catalogue.approx_top_words(spark, root))
+    assert "partial_approx_top_k" in plan and "hashpartitioning" not in plan

@@ -26,6 +26,22 @@ def test_head_rows_follow_file_then_row_order(spark, scratch):
     assert [r.k for r in head] == [0, 1, 2, 100, 101, 102, 103, 104, 105, 106]
 
 
+def test_head_rows_never_open_later_files(spark, scratch):
+    """Files behind the head are broken, so reading any of them would fail."""
+    folder = f"{scratch}/a b"
+    spark.range(4000).repartitionByRange(40, "id").write.parquet(folder)
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    sizes = [spark.read.parquet(f"{folder}/{f}").count() for f in files]
+    for f in files[21:]:
+        with open(f"{folder}/{f}", "wb") as out:
+            out.write(b"no parquet")
+    df = with_file_position(spark.read.schema("id long").parquet(folder))
+    n = sum(sizes[:6]) + 1
+    assert [r.id for r in head_rows(df, n).orderBy("row_position").collect()] == list(range(n))
+    with pytest.raises(Exception):
+        df.count()
+
+
 def test_head_rows_larger_than_table_returns_all(spark, scratch):
     df = _write_files(spark, scratch, [[(1, "x"), (1, "x")], [(2, None)]])
     head = head_rows(with_file_position(df), 1000).orderBy("row_position").collect()

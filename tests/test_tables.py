@@ -105,3 +105,28 @@ def test_write_sorted_files_have_disjoint_ascending_ranges(spark, scratch):
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2
     assert sum(1 for lo, hi in ranges if lo <= 50 <= hi) >= 2
+
+
+def test_appends_sorted_by_label_split_a_large_one(spark, scratch):
+    """Two appends; most rows of each have one label."""
+    import glob
+
+    create_table = "CREATE TABLE {} (code BIGINT, prediction BIGINT) USING parquet LOCATION '{}'"
+    name = f"labels_{uuid.uuid4().hex[:8]}"
+    spark.sql(create_table.format(name, f"{scratch}/labels"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    seen = set()
+    try:
+        for shift in (0, 5):
+            rows = spark.range(4000).selectExpr("id AS code", f"IF(id % 4 = 0, id % 9, 3) + {shift} AS prediction")
+            tables.append_sorted(rows, name, "prediction")
+            new = set(glob.glob(f"{scratch}/labels/*.parquet")) - seen
+            seen |= new
+            labels = [pq.read_table(f, columns=["prediction"]).column("prediction").to_pylist() for f in new]
+            assert all(x == sorted(x) for x in labels)
+            ranges = sorted((x[0], x[-1]) for x in labels if x)
+            assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:])) and len(ranges) > 4
+            assert sum(low <= 3 + shift <= high for low, high in ranges) > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.table(name).count() == 8000
