@@ -44,6 +44,9 @@ NON_FEATURE_COLUMNS = [
     "last_image_t",
 ]
 
+# Nutrition grades, from the best to the worst; any other text is no grade.
+GRADES = ["a", "b", "c", "d", "e"]
+
 ID_COLUMNS = ["code", "product_name"]
 
 # Rarely filled nutrients of the raw dump.

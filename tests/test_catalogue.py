@@ -37,6 +37,8 @@ JOBS = [
     (updates.merge_dump_into_products, updates.MERGE_DUMP_INTO_PRODUCTS_SQL),
     (updates.repair_image_times, updates.REPAIR_IMAGE_TIMES_SQL),
     (updates.build_product_history, updates.BUILD_PRODUCT_HISTORY_SQL),
+    (catalogue_models.feature_drift, catalogue_models.FEATURE_DRIFT_SQL),
+    (catalogue_models.estimate_missing_nutrients, catalogue_models.ESTIMATE_MISSING_NUTRIENTS_SQL),
     (catalogue_models.feature_correlations, catalogue_models.FEATURE_CORRELATIONS_SQL),
     (catalogue_models.assemble_features, catalogue_models.ASSEMBLE_FEATURES_SQL),
     (catalogue_models.fit_feature_scaler, catalogue_models.FIT_FEATURE_SCALER_SQL),
@@ -165,3 +167,13 @@ def test_sample_does_not_depend_on_folder_or_files(spark, scratch, data_dir):
     rows.write.option("maxRecordsPerFile", 400).parquet(f"{scratch}/many/food_products.parquet")
     drawn = [sorted(map(repr, catalogue.sample_exact_rows(spark, f"{scratch}/{d}", n=200).collect())) for d in ("one", "many")]
     assert drawn[0] == drawn[1]
+
+
+def test_predicted_grades_are_worth_something(spark, tables):
+    root, con = tables
+    rows = catalogue_models.predict_missing_grades(spark, root).collect()
+    assert len(rows) == con.execute("SELECT count(*) FROM food_dump").fetchone()[0]
+    assert {r.predicted_grade for r in rows} <= set("abcde")
+    graded = [r for r in rows if r.nutriscore_grade in tuple("abcde")]
+    share = sum(r.predicted_grade == r.nutriscore_grade for r in graded) / len(graded)
+    assert share >= 0.85 * con.execute(catalogue_models.CATEGORY_GRADE_ACCURACY_SQL).fetchone()[0]
