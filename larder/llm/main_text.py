@@ -9,6 +9,10 @@ element around it; a quote or a list alone is none.  Headings and short
 paragraphs inside it belong to it; menus, notices, adverts, forms and reader
 comments inside it don't.  An element named like these but around most of the page's
 running text is only a wrapper.
+
+Names count only if they say nothing else: ``related-posts`` names page furniture,
+``related-work`` a part of a text.  Headings and paragraphs are never judged by name, and a
+section named like a menu must also look like one.
 """
 
 from __future__ import annotations
@@ -33,11 +37,22 @@ FURNITURE_NAMES = frozenset(
     " footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination pager popup promo promoted promotion"
     " related recommended reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# Words that may stand beside these in a name, as they only tell where or what part it is.
+PLACE_NAMES = frozenset(
+    "article articles bar block body bottom box button buttons col column container content desktop fixed global group icon icons inline inner item items"
+    " left link links list main mobile module more outer page panel post posts primary right row secondary section site small sticky stories story text title"
+    " top unit us view wrap wrapper".split()
+)
+PAGE_HEADER_NAMES = frozenset("header masthead".split())
+# Furniture that consists of links, or of a few words.
+MENU_NAMES = frozenset("breadcrumb breadcrumbs dropdown login menu nav navbar navigation pager pagination search share sharing skip social toolbar".split())
+NEVER_NAMED = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre".split())
 OTHER_TEXTS = frozenset("comment comments disqus recommended related replies reply respond".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARTS_OF_TEXT = frozenset("blockquote dd details dl dt figure li ol p pre ul".split())
+MENU_CHARACTERS = 100
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 
@@ -49,6 +64,7 @@ class Element:
     path: str
     furniture: bool
     other_text: bool = False
+    menu: bool = False
 
 
 @dataclass
@@ -130,15 +146,28 @@ class _Reader(HTMLParser):
             return
         above = self.stack[-1]
         named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        names = {n.lower() for n in _NAME.findall(named)}
+        names = set() if tag in NEVER_NAMED else furniture_words(named)
         inside = any(e.tag in ("article", "main") for e in self.stack)
-        page_header = (tag == "header" or "header" in names or "masthead" in names) and not inside
+        page_header = (tag == "header" or bool(names & PAGE_HEADER_NAMES)) and not inside
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
         whole = tag in ("html", "body", "article", "main")
-        furniture = hidden or page_header or tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES or (bool(names & FURNITURE_NAMES) and not whole)
+        marked = hidden or page_header or tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES
+        by_name = bool(names & FURNITURE_NAMES) and not whole
         other_text = hidden or tag in ("aside", "footer", "nav") or bool(names & OTHER_TEXTS)
+        menu = by_name and not marked and names & FURNITURE_NAMES <= MENU_NAMES
         self.count += 1
-        self.stack.append(Element(tag, self.count, f"{above.path}/{tag}.{named.strip()}", furniture, other_text))
+        self.stack.append(Element(tag, self.count, f"{above.path}/{tag}.{named.strip()}", marked or by_name, other_text, menu))
+
+
+def furniture_words(names: str) -> set[str]:
+    """All words of those class names and ids that name nothing but page furniture."""
+    found: set[str] = set()
+    for name in names.split():
+        words = {w.lower() for w in _NAME.findall(name)}
+        furniture = words & (FURNITURE_NAMES | PAGE_HEADER_NAMES)
+        if furniture and words - furniture <= PLACE_NAMES:
+            found |= words
+    return found
 
 
 def main_text(html: str) -> str:
@@ -157,23 +186,39 @@ def main_text(html: str) -> str:
         return ""
     chosen = _content_paths(blocks)
     article = _article([b.parents for b in blocks if b.parents[-1].path in chosen])
-    kept = []
+    inside = [b for b in blocks if any(e.number == article for e in b.parents)]
+    if any(e.number == article and e.tag in ("article", "main") for e in inside[0].parents):
+        return "\n".join(b.text for b in inside)
+    menus = _link_lists(inside, chosen)
+    return "\n".join(b.text for b in inside if not any(e.number in menus for e in b.parents))
+
+
+def _link_lists(blocks: list[Block], chosen: set[str]) -> set[int]:
+    """Numbers of lists that hold hardly more than short links.
+
+    They are judged as a whole, and only where no article element tells what belongs to
+    the text; a list of linked sources has longer items or punctuation.
+    """
+    lists: defaultdict[int, list[Block]] = defaultdict(list)
     for block in blocks:
-        inside = any(e.number == article for e in block.parents)
-        menu = block.linked > 0.6 * len(block.text) and block.parents[-1].path not in chosen and block.parents[-1].tag in ("li", "div", "td", "ul", "section")
-        if inside and not menu:
-            kept.append(block.text)
-    return "\n".join(kept)
+        for element in block.parents:
+            if element.tag in ("ul", "ol") and block.parents[-1].path not in chosen:
+                lists[element.number].append(block)
+    short = lambda b: len(b.text) < 40 and not _PUNCTUATION.search(b.text)
+    return {n for n, items in lists.items() if sum(b.linked for b in items) > 0.6 * sum(len(b.text) for b in items) and all(map(short, items))}
 
 
 def _wrappers(blocks: list[Block]) -> set[int]:
-    """Numbers of furniture elements around most of the page's running text.
+    """Numbers of elements that are named like furniture but aren't any.
+
+    These are elements around most of the page's running text, and texts named like menus.
 
     Readers' comments can be longer than the article, so an element named like them
     must also hold a main or article element that isn't.
     """
     running: Counter[int] = Counter()
-    around_article, others = set(), set()
+    every: Counter[int] = Counter()
+    around_article, others, menus = set(), set(), set()
     for block in blocks:
         size = max(0, len(block.text) - block.linked) if _PUNCTUATION.search(block.text) else 0
         running[0] += size
@@ -181,11 +226,16 @@ def _wrappers(blocks: list[Block]) -> set[int]:
         for level, element in enumerate(block.parents):
             if element.furniture:
                 running[element.number] += size
+                every[element.number] += len(block.text)
+                if element.menu:
+                    menus.add(element.number)
                 if level < last:
                     around_article.add(element.number)
                 if element.other_text:
                     others.add(element.number)
-    return {n for n, size in running.items() if 2 * size > running[0] and (n not in others or n in around_article)}
+    wrappers = {n for n, size in running.items() if 2 * size > running[0] and (n not in others or n in around_article)}
+    # A part named like a menu that is mostly running text is a part of the article.
+    return wrappers | {n for n in menus if running[n] > MENU_CHARACTERS and 2 * running[n] > every[n]}
 
 
 def _is_furniture(parents: tuple[Element, ...], wrappers: set[int]) -> bool:

@@ -2,8 +2,8 @@
 
 Ids are cut into blocks that are coded on their own: every block starts with a
 fresh model and carries a checksum.  Three predictions are mixed for each id: what
-followed the last two ids before, what followed the last one, and how often ids of
-a similar number occur at all.  Each gets the share of probability that it has
+followed the last two ids before, what followed the last one, and how often each id, or
+for rarer ones each small range of ids, occurs at all.  Each gets the share of probability that it has
 earned in this block so far, counted apart for places where the first two agree.
 The mixture drives a range coder.
 
@@ -18,19 +18,20 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 2048
-MAGIC = b"TIDS2\0"
-_SHARE_BITS = 9
+BLOCK_IDS = 4096
+MAGIC = b"TIDS3\0"
+_SHARE_BITS = 11
 _SHARES = 1 << _SHARE_BITS
 _CONTEXTS = 1 << 10
 _FIRST_REFRESHES, _REFRESH = (16, 64), 256
 _FLOOR = np.int64(1 << 32)
 
 # Symbols 0 and 1 say that the order-2 or the order-1 prediction is right.  The
-# others are classes of ids: two for each number of binary digits, told apart by
-# the second digit.  The digits after it are coded as they are.
-_CLASS_BITS = np.maximum(np.arange(32) // 2 - 1, 0)
-_CLASS = np.repeat(np.arange(2, 34), 1 << _CLASS_BITS)
+# others are classes of ids: the first 32 ids, which are the most frequent in a vocabulary
+# built by merging, have one each; above, eight classes of equal width share the
+# ids up to the next power of two.  The place in a class is coded as it is.
+_CLASS_BITS = np.maximum(np.arange(128) // 8 - 3, 0)
+_CLASS = np.repeat(np.arange(2, 130, dtype=np.uint8), 1 << _CLASS_BITS)
 _BITS = np.concatenate(([0, 0], _CLASS_BITS))
 _BASE = np.concatenate(([0, 0], np.cumsum(1 << _CLASS_BITS) - (1 << _CLASS_BITS)))
 _SYMBOLS = len(_BITS)
@@ -101,7 +102,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
     for now in columns:
         model.predict()
-        symbol = np.where(model.guesses[0] == now, 0, np.where(model.guesses[1] == now, 1, _CLASS.take(now)))
+        symbol = np.where(model.guesses[0] == now, np.uint8(0), np.where(model.guesses[1] == now, np.uint8(1), _CLASS.take(now)))
         entry = model.table * _SYMBOLS + symbol
         unit = span >> _SHARE_BITS
         low += model.start.take(entry) * unit
@@ -154,7 +155,7 @@ def decode_ids(record: bytes) -> np.ndarray:
         next_digit[small] = places + 1
         span[small] = span.take(small) << 16
 
-    symbols = np.tile(np.arange(_SYMBOLS), blocks * 2)
+    symbols = np.tile(np.arange(_SYMBOLS, dtype=np.uint8), blocks * 2)
     symbol_at = np.repeat(symbols, model.width)
     for step in range(steps):
         if model.predict():

@@ -10,7 +10,10 @@ do.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,36 +25,39 @@ from pyspark.sql import functions as F
 from larder.llm.textbytes import RollingHash, text_chunks, word_bounds
 from larder.llm.token_coder import decode_ids, encode_ids
 
-RECORD_IDS = 1 << 21
-CACHED_WORDS = 1_500_000
+RECORD_IDS = 1 << 22
+CACHED_PIECES = 4_000_000
 _RECORDS = "part int, part_start long, doc_ids array<long>, lengths array<int>, ids binary"
 
 
 class WordEncoder:
-    """Encodes texts by looking up their words, each tokenized once.
+    """Encodes texts by looking up their pieces, each tokenized once.
 
-    Valid for tokenizers that drop white space and never join what it separates;
-    ``splits_at_spaces`` tells.  The table of known words has a bounded size.
+    Pieces are words or, where the tokenizer always cuts, parts of words.  This is valid
+    for tokenizers that drop white space and never join what it separates;
+    ``splits_at_spaces`` tells.  The table of known pieces has a bounded size.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
+        # Spark already keeps all cores busy; the tokenizer's own threads would only wait.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end_id = end_id
-        self.by_word = splits_at_spaces(self.tokenizer.to_str())
+        settings = self.tokenizer.to_str()
+        self.by_word = splits_at_spaces(settings)
+        self.cut_words = self.by_word and splits_classes(settings)
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known, self.fresh = (_Sorted(np.zeros(0, np.uint64), np.zeros(0, np.int64)) for _ in range(2))
+        self.starts, self.sizes, self.ids = (_Growing(t) for t in (np.int32, np.int32, np.uint32))
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in found], np.int64)
-        return sizes, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk, with end ids, and the length of each text."""
@@ -59,33 +65,109 @@ class WordEncoder:
             sizes, ids = self._tokenize([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
             return np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
         starts, ends, first = word_bounds(data, offsets)
-        words, example, inverse = np.unique(RollingHash(data).of(starts, ends), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.known, words)
-        new = np.ones(len(words), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != words[inside]
-        if new.any():
-            if len(self.known) + new.sum() > CACHED_WORDS:
-                self._forget()
-                new[:] = True
-            self._learn(words[new], [data[starts[k] : ends[k]].tobytes().decode() for k in example[new]])
-            at = np.searchsorted(self.known, words)
-        entry = at[inverse]
-        sizes = self.sizes[entry]
+        if self.cut_words:
+            starts, ends = piece_bounds(data, starts, ends)
+            first = np.searchsorted(starts, offsets)
+        pieces, example, inverse = np.unique(RollingHash(data).of(starts, ends), return_index=True, return_inverse=True)
+        if len(self.starts.values) + len(pieces) > CACHED_PIECES:
+            self._forget()
+        places = self.known.find(pieces)
+        missing = np.flatnonzero(places < 0)
+        places[missing] = self.fresh.find(pieces[missing])
+        missing = missing[places[missing] < 0]
+        if len(missing):
+            places[missing] = self._learn(pieces[missing], [data[starts[k] : ends[k]].tobytes().decode() for k in example[missing]])
+        entry = places[inverse]
+        sizes = self.sizes.values[entry].astype(np.int64)
         before = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(self.starts[entry] - before[:-1], sizes) + np.arange(before[-1])]
+        ids = self.ids.values[np.repeat(self.starts.values[entry] - before[:-1], sizes) + np.arange(before[-1])]
         stops = before[first[1:]]
         return np.insert(ids, stops, self.end_id), np.diff(np.concatenate(([0], stops))) + 1
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        sizes, ids = self._tokenize(words)
-        starts = np.cumsum(sizes) - sizes + len(self.ids)
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.starts = np.concatenate((self.starts, starts))[order]
-        self.sizes = np.concatenate((self.sizes, sizes))[order]
-        self.ids = np.concatenate((self.ids, ids))
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> np.ndarray:
+        """Tokenize new pieces; returns their places in the table.
+
+        They go to a small sorted table first, which is merged into the large one when it
+        has grown, so the large one is seldom sorted.
+        """
+        sizes, ids = self._tokenize(texts)
+        places = np.arange(len(hashes)) + len(self.starts.values)
+        self.starts.extend(np.cumsum(sizes) - sizes + len(self.ids.values))
+        self.sizes.extend(sizes)
+        self.ids.extend(ids)
+        self.fresh = self.fresh.with_more(hashes, places)
+        if 4 * len(self.fresh.hashes) > len(self.known.hashes):
+            self.known = self.known.with_more(self.fresh.hashes, self.fresh.places)
+            self.fresh = _Sorted(hashes[:0], places[:0])
+        return places
+
+
+@dataclass
+class _Sorted:
+    """Places of known pieces in order of their hashes."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the given hashes, -1 for those that aren't known."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.places[at], -1)
+
+    def with_more(self, hashes: np.ndarray, places: np.ndarray) -> _Sorted:
+        at = np.searchsorted(self.hashes, hashes)
+        return _Sorted(np.insert(self.hashes, at, hashes), np.insert(self.places, at, places))
+
+
+class _Growing:
+    """An array that grows at its end without being copied each time."""
+
+    def __init__(self, kind: type) -> None:
+        self._room = np.zeros(1024, kind)
+        self.values = self._room[:0]
+
+    def extend(self, more: np.ndarray) -> None:
+        used = len(self.values)
+        if used + len(more) > len(self._room):
+            self._room = np.concatenate((self.values, np.zeros(used + 2 * len(more), self._room.dtype)))
+        self._room[used : used + len(more)] = more
+        self.values = self._room[: used + len(more)]
+
+
+_LETTER, _DIGIT, _MARK, _OTHER = 1, 2, 3, 4
+_CLASSES = np.array([_OTHER if b >= 0x80 or chr(b) == "'" else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _MARK for b in range(256)], np.uint8)
+
+
+def piece_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut words between runs of letters, single digits and runs of other characters.
+
+    A word stays whole if it has an apostrophe, which may open an ending such as 's, or
+    ``<|``, which may open a special token, or a character whose class isn't plain from its
+    bytes.  Plain are ASCII and the accented letters from U+00C0 to U+00FF.
+    """
+    classes = _CLASSES[data]
+    accents = np.flatnonzero(data[:-1] == 0xC3)
+    accents = accents[(data[accents + 1] != 0x97) & (data[accents + 1] != 0xB7)]
+    classes[accents] = classes[accents + 1] = _LETTER
+    classes[:-1][(data[:-1] == ord("<")) & (data[1:] == ord("|"))] = _OTHER
+    cuts = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _DIGIT)) + 1
+    word = np.searchsorted(starts, cuts, "right") - 1
+    inside = (word >= 0) & (cuts > starts[word]) & (cuts < ends[word]) if len(starts) else np.zeros(len(cuts), bool)
+    others = np.concatenate(([0], np.cumsum(classes == _OTHER)))
+    whole = others[ends] > others[starts]
+    cuts = cuts[inside]
+    cuts = cuts[~whole[word[inside]]]
+    return np.sort(np.concatenate((starts, cuts)), kind="stable"), np.sort(np.concatenate((ends, cuts)), kind="stable")
+
+
+def splits_classes(tokenizer: str) -> bool:
+    """Whether letters, digits and other characters are always tokenized apart, but for
+    special tokens that begin with ``<|``."""
+    parts = json.loads(tokenizer)
+    before = parts["pre_tokenizer"]["pretokenizers"]
+    return all(t["content"].startswith("<|") for t in parts["added_tokens"]) and before[0]["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
 def splits_at_spaces(tokenizer: str) -> bool:

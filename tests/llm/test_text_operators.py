@@ -170,6 +170,40 @@ def test_wrappers_are_no_furniture(wrapper, holder):
     assert main_text(page) == "\n".join(["Title", *[prose] * 5])
 
 
+PROSE = "A sentence, with some punctuation. It goes on; and it ends here."
+LINKS = "".join(f"<li><a href=/{k}>Source {k}</a>" for k in range(4))
+
+
+@pytest.mark.parametrize("holder", ["article", "div class=post"])
+@pytest.mark.parametrize("part, text", [
+    ("<h2 id=search>Search</h2>", "Search"),
+    ("<h2 id=related-work>Related work</h2>", "Related work"),
+    (f"<section class=social-history><h3>Social history</h3><p>{PROSE}</section>", f"Social history\n{PROSE}"),
+    (f"<section id=search><h3>Search</h3>{f'<p>{PROSE}' * 2}</section>", f"Search\n{PROSE}\n{PROSE}"),
+    (f"<ul><li><a href=/1>{PROSE}</a><li><a href=/2>{PROSE}</a></ul>", f"{PROSE}\n{PROSE}"),
+    ("<p class=ad>A word about adverts</p>", "A word about adverts"),
+])
+def test_parts_of_an_article_are_kept_whatever_their_name(holder, part, text):
+    page = f"<body><nav><ul>{LINKS}</ul></nav><{holder}><h1>Title</h1>{f'<p>{PROSE}' * 6}{part}{f'<p>{PROSE}' * 2}</{holder.split()[0]}><footer>Site</footer>"
+    assert main_text(page) == "\n".join(["Title", *[PROSE] * 6, text, *[PROSE] * 2])
+
+
+def test_linked_sources_of_an_article_are_kept():
+    page = f"<body><article><h1>Title</h1>{f'<p>{PROSE}' * 6}<h2>Sources</h2><ul>{LINKS}</ul></article>"
+    assert main_text(page) == "\n".join(["Title", *[PROSE] * 6, "Sources", *[f"Source {k}" for k in range(4)]])
+
+
+@pytest.mark.parametrize("holder", ["article", "div class=post"])
+@pytest.mark.parametrize("part", [
+    f"<div class=share-buttons><ul>{LINKS}</ul></div>", f"<ul class='social-links'>{LINKS}</ul>", f"<div class=related-posts><h3>More</h3><ul>{LINKS}</ul></div>",
+    f"<div id=comments><p>{PROSE}</div>", f"<section class=comment-list><p>{PROSE}</section>", f"<div class='ad'>{PROSE}</div>", f"<div class=cookieNotice>{PROSE}</div>",
+    f"<aside><p>{PROSE}</aside>", "<form><p>Your name</form>", f"<div id=search><a href=/>Search</a></div>",
+])
+def test_furniture_inside_an_article_goes(holder, part):
+    page = f"<body><{holder}><h1>Title</h1>{f'<p>{PROSE}' * 3}{part}{f'<p>{PROSE}' * 3}</{holder.split()[0]}>"
+    assert main_text(page) == "\n".join(["Title", *[PROSE] * 6])
+
+
 @pytest.mark.parametrize("ids", [[], [7], [65535] * 9000, np.random.default_rng(1).zipf(1.3, 20_000) % 49_408])
 def test_token_ids_round_trip(ids):
     record = encode_ids(np.array(ids, np.int64))
