@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larder.llm.storage import saved
 
 KEY_SLICES = 4096
+_RESULT = ("size", "source_size", "target", "copies", "key", "taken", "cut_key", "epochs", "cut_words", "of_source")
 
 
 def sampling_key(weight: Column, seed: int, *identity: Column) -> Column:
@@ -103,10 +104,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, size: Column, qual
     The sizes taken from a source add up to its target, rounded to whole words.
     The document in which a budget ends gives only the words that are missing;
     exact copies of it share them.  A null source is a source of its own.
-    Documents without words take nothing.  An empty table gives an empty mix.
+    Documents without words take nothing.  An empty table gives an empty mix.  Columns of
+    ``docs`` with the name of an added one, or ``cut_key``, are replaced.
     """
     key = sampling_key(quality, seed, *[F.col(c) for c in identity])
-    sized = docs.withColumns({"size": size, "key": key})
+    sized = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in _RESULT], size.alias("size"), key.alias("key"))
     narrow = saved(sized.select("source", "size", "key"), "mix-sizes")
     sources = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(cyclic_weights(sources, weights), max_repeats)

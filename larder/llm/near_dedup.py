@@ -4,6 +4,9 @@ Each document's set of shingles gets a MinHash signature.  Two sets with Jaccard
 similarity s agree in about a share s of the signature's coordinates, so
 near-duplicates agree in many.
 
+Values keep 63 bits.  The least of many hashes has few bits that vary, so narrower ones
+would be equal by chance in a large corpus and chain unrelated documents.
+
 1. Documents with equal sets are one class and go on as one.
 2. Classes are posted under each (coordinate, value) pair.  Values that nobody
    shares are skipped; a class with too few shared ones can't have a partner.
@@ -31,7 +34,7 @@ from larder.llm.textbytes import LOWER, RollingHash, mix, text_chunks, word_boun
 COORDINATES = 64
 BLOCK_CLASSES = 256
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"
 
 
 def match_threshold(similarity: float) -> int:
@@ -75,10 +78,10 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 sizes = np.array([len(s) for s in sets], np.int64)
                 filled = np.flatnonzero(sizes)
                 joined, begins = np.concatenate(sets), (np.cumsum(sizes) - sizes)[filled]
-                signature = np.zeros((len(sets), COORDINATES), np.int32)
+                signature = np.zeros((len(sets), COORDINATES), np.int64)
                 sums = np.zeros((2, len(sets)), np.uint64)
                 if len(filled):
-                    signature[filled] = np.stack([np.minimum.reduceat(joined * f, begins) >> np.uint64(33) for f in _FACTORS], 1)
+                    signature[filled] = np.stack([np.minimum.reduceat(joined * f, begins) >> np.uint64(1) for f in _FACTORS], 1)
                     sums[:, filled] = [np.add.reduceat(x, begins) for x in (joined, mix(joined ^ np.uint64(0x5555)))]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * COORDINATES), pa.array(signature.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([ids.slice(part.start, len(sets)), pa.array(sizes), *[pa.array(x.view(np.int64)) for x in sums], lists], ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
@@ -88,7 +91,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _families(classes: DataFrame, needed: int) -> DataFrame:
     """(node, component) for classes that meet another one in their prefixes."""
-    posts = classes.select("class_id", F.posexplode("signature").alias("k", "v")).select("class_id", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v")).alias("value"))
+    posts = classes.select("class_id", F.posexplode("signature").alias("k", "v")).select("class_id", F.xxhash64("k", "v").alias("value"))
     posts = saved(posts, "signature-posts")
     shared = posts.groupBy("value").agg(F.count("*").alias("times")).filter("times > 1")
     ranked = posts.join(shared, "value").groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("times", "value"))).alias("values"))
@@ -111,7 +114,7 @@ def _confirmed_links(members: DataFrame, docs: DataFrame, words: int, similarity
         batch = table.combine_chunks().to_batches()[0]
         sets = [s for _, data, offsets in text_chunks(batch) for s in shingle_sets(data, offsets, words)]
         nodes = batch.column("node").to_numpy()
-        signatures = np.array(batch.column("signature").to_pylist(), np.int32)
+        signatures = batch.column("signature").flatten().to_numpy().reshape(len(batch), -1)
         links = spanning_links(sets, signatures, similarity, needed)
         return pa.table({"a": pa.array([int(nodes[i]) for i, _ in links], pa.int64()), "b": pa.array([int(nodes[j]) for _, j in links], pa.int64())})
 

@@ -149,9 +149,11 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     them in repeated windows), score and kept.  A document without words fails
     the base rule.  Without any trusted document all scores are 0.  With ``labels``
     (doc_id, toxic), a document with a word typical of toxic ones scores at least 1
-    below the threshold.
+    below the threshold.  Columns named like an added one are replaced; k, ratios and
+    toxic_words are dropped.
     """
     toxic = toxic_words(docs, labels) if labels is not None else []
+    docs = docs.drop("k", "ratios", "toxic_words")
     ratios = fit_ratios(docs, trusted).withColumn("toxic_words", F.from_json(F.lit(json.dumps(toxic)), "array<string>"))
     words = F.col("_words")
     counted = docs.withColumn("_words", split_words("text")).withColumn("_k", F.pmod(F.xxhash64("doc_id"), F.lit(1))).join(F.broadcast(ratios), F.col("_k") == F.col("k"))

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.textbytes import RollingHash, text_chunks, word_bounds
+from larder.llm.textbytes import LOWER, RollingHash, text_chunks, word_bounds
 from larder.llm.token_coder import decode_ids, encode_ids
 
 RECORD_IDS = 1 << 22
@@ -48,6 +48,9 @@ class WordEncoder:
         settings = self.tokenizer.to_str()
         self.by_word = splits_at_spaces(settings)
         self.cut_words = self.by_word and splits_classes(settings)
+        self.lowers = any(n["type"] == "Lowercase" for n in (json.loads(settings)["normalizer"] or {}).get("normalizers", []))
+        specials = [t for t in json.loads(settings)["added_tokens"] if self.cut_words and t["special"]]
+        self.separator, self.separator_id = (specials[0]["content"], specials[0]["id"]) if specials else ("", -1)
         self._forget()
 
     def _forget(self) -> None:
@@ -59,11 +62,24 @@ class WordEncoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
 
+    def _tokenize_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces, with a special token between them: one long text takes less
+        time than many short ones."""
+        joined = self.separator.join(texts)
+        if not self.separator or joined.count("<|") != len(texts) - 1:
+            return self._tokenize(texts)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        between = ids == self.separator_id
+        ends = np.concatenate((np.flatnonzero(between), [len(ids)]))
+        return np.diff(ends, prepend=-1) - 1, ids[~between]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk, with end ids, and the length of each text."""
         if not self.by_word:
             sizes, ids = self._tokenize([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
             return np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
+        if self.lowers and not ((data[:-1] == ord("<")) & (data[1:] == ord("|"))).any():
+            data = LOWER[data]
         starts, ends, first = word_bounds(data, offsets)
         if self.cut_words:
             starts, ends = piece_bounds(data, starts, ends)
@@ -90,7 +106,7 @@ class WordEncoder:
         They go to a small sorted table first, which is merged into the large one when it
         has grown, so the large one is seldom sorted.
         """
-        sizes, ids = self._tokenize(texts)
+        sizes, ids = self._tokenize_pieces(texts)
         places = np.arange(len(hashes)) + len(self.starts.values)
         self.starts.extend(np.cumsum(sizes) - sizes + len(self.ids.values))
         self.sizes.extend(sizes)

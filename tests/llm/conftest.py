@@ -8,7 +8,7 @@ def odd_docs(spark):
     """Made-up rows: null, empty, blank, short, repeated and very long texts,
     null columns, and a column whose name an operator also uses."""
     rows = [(i, t, None if i % 2 else "a", i) for i, t in enumerate(ODD_TEXTS)]
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, key int").drop("key")
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, key int")
 
 
 @pytest.fixture()

@@ -49,6 +49,33 @@ def test_near_duplicates_form_one_group(spark, odd_docs, no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_around_the_threshold_equal_brute_force(spark):
+    """Versions of 12 texts with more and more words changed, on both sides of 85%."""
+    texts = []
+    for seed in range(12):
+        words = made_up(seed, 240).split()
+        for changes in range(0, 22, 4 + seed % 5):
+            texts.append(" ".join("new" + w if k % 11 == 3 and k // 11 < changes else w for k, w in enumerate(words)))
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in (t.lower().split() for t in texts)]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = len(sets[i] & sets[j])
+            if 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = near_dedup.group_near_duplicates(docs, words=3, similarity=0.85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
+    assert len(set(root)) > 12
+
+
+def test_unrelated_texts_form_no_family(spark):
+    docs = spark.createDataFrame([(k, made_up(k, 200, "abcdefghijklmnop")) for k in range(4000)], DOCS)
+    signed = near_dedup._signatures(docs, 3).selectExpr("doc_id AS class_id", "signature")
+    assert near_dedup._families(signed, near_dedup.match_threshold(0.85)).count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, 100 + k) for k in range(1, 9)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
