@@ -1,10 +1,9 @@
 """Keep documents that read like trusted text.
 
-Words are reduced to their endings, and n-grams of one and two endings are
-hashed into buckets.  Two multinomials over the buckets, one of trusted
-documents and one of the whole corpus, give each n-gram a log-likelihood ratio.
-A document's score is the mean over its n-grams, so long and short texts
-compare; every document at or above one fixed threshold is kept.
+Words and pairs of neighbouring words are hashed into buckets.  Two multinomials over
+the buckets, one of trusted documents and one of the whole corpus, give each n-gram a
+log-likelihood ratio.  A document's score is the mean over its n-grams, so long and
+short texts compare; every document at or above one fixed threshold is kept.
 
 A few insults hardly move the mean of a long text.  Whole words that labelled
 documents hold almost only if they are toxic are therefore learned apart, and a
@@ -21,10 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.storage import saved
 from larder.llm.words import count_characters, split_words
 
-BUCKETS = 1 << 15
-ENDING = 3
+BUCKETS = 1 << 20
+PRIOR = 2.0
 REPEAT_WINDOW = 8
 THRESHOLD = -0.2
 TRUSTED_LIMIT = 20_000
@@ -32,14 +32,15 @@ TOXIC_SHARE = 0.8
 TOXIC_EVIDENCE = 16.0
 
 
-def ngram_buckets(words: Column) -> Column:
-    """Buckets of the endings of words and of pairs of neighbouring endings.
+def ngram_buckets(text: str) -> Column:
+    """Buckets of the words of a text and of pairs of neighbouring words.
 
-    The last word is paired with the end of the text, so there are two n-grams
-    for each word.
+    Letters are lower-cased, and punctuation next to a word is a word of its own.  The
+    last word is paired with the end of the text, so there are two n-grams for each.
     """
-    ends = F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
-    return F.transform(F.array(ends), lambda e: F.concat(F.transform(e, _bucket), F.zip_with(e, _after(e, 1), lambda a, b: _bucket(F.xxhash64(a, b)))))[0]
+    apart = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"([^\p{L}\p{M}\p{N}\s]+)", " $1 ")
+    hashes = F.transform(F.array_remove(F.split(apart, r"\s+"), ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array(hashes), lambda h: F.concat(F.transform(h, _bucket), F.zip_with(h, _after(h, 1), lambda a, b: _bucket(F.xxhash64(a, b)))))[0]
 
 
 def _after(values: Column, steps: int) -> Column:
@@ -52,22 +53,31 @@ def _bucket(h: Column) -> Column:
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Log-likelihood ratios of trusted text against the corpus, as one row.
+    """Log-likelihood ratios of trusted text against the corpus: (bucket, ratio).
 
     ``trusted`` lists doc_id of trusted documents; the first ``TRUSTED_LIMIT``
-    in a hashed order are used.  The corpus counts cover every document.
-    Returns (k, ratios) with an array of ``BUCKETS`` values.
+    in a hashed order are used.  The corpus counts cover every document.  Each ratio
+    compares a bucket's trusted count with the one expected from its share of the
+    corpus, both raised by ``PRIOR`` so that rare n-grams weigh little.  There are at
+    most ``BUCKETS`` rows.
     """
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(ngram_buckets(split_words("text"))).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("good")).collect()
-    total, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
-    ratios = [0.0] * BUCKETS
-    if good:
-        for r in counts:
-            ratios[r["bucket"]] = math.log((r["good"] + 0.5) / (good + 0.5 * len(counts))) - math.log((r["all"] + 0.5) / (total + 0.5 * len(counts)))
-    return docs.sparkSession.createDataFrame([(0, ratios)], "k long, ratios array<double>")
+    grams = marked.select("trusted", F.explode(ngram_buckets("text")).alias("bucket"))
+    counts = saved(grams.groupBy("bucket").agg(F.count("*").alias("seen"), F.count("trusted").alias("good")), "ngram-counts")
+    share = counts.agg((F.sum("good") / F.sum("seen")).alias("share"))
+    ratio = F.log((F.col("good") + PRIOR) / (F.col("seen") * F.col("share") + PRIOR))
+    return counts.crossJoin(F.broadcast(share)).select("bucket", ratio.alias("ratio"))
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Mean ratio of the n-grams of each text: (_scored_id, _scored_text, _mean).
+
+    _scored_text is a hash of the text.  Rows that repeat a doc_id and text share one
+    result; texts without words have none.
+    """
+    grams = docs.select(F.col("doc_id").alias("_scored_id"), F.xxhash64("text").alias("_scored_text"), F.explode(ngram_buckets("text")).alias("bucket"))
+    return grams.join(F.broadcast(ratios), "bucket").groupBy("_scored_id", "_scored_text").agg(F.avg("ratio").alias("_mean"))
 
 
 def plain_words(text: str) -> Column:
@@ -147,29 +157,28 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     ``docs`` has doc_id and text.  Adds n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed (under 20 words, or over 30% of
     them in repeated windows), score and kept.  A document without words fails
-    the base rule.  Without any trusted document all scores are 0.  With ``labels``
-    (doc_id, toxic), a document with a word typical of toxic ones scores at least 1
-    below the threshold.  Columns named like an added one are replaced; k, ratios and
-    toxic_words are dropped.
+    the base rule.  Without any trusted document all scores are 0 or less.  With
+    ``labels`` (doc_id, toxic), a document with a word typical of toxic ones scores at
+    least 1 below the threshold.  Columns named like an added one are replaced; those
+    named _words, _toxic, _mean, _scored_id or _scored_text are dropped.
     """
     toxic = toxic_words(docs, labels) if labels is not None else []
-    docs = docs.drop("k", "ratios", "toxic_words")
-    ratios = fit_ratios(docs, trusted).withColumn("toxic_words", F.from_json(F.lit(json.dumps(toxic)), "array<string>"))
+    docs = docs.drop("_words", "_toxic", "_mean", "_scored_id", "_scored_text")
+    means = mean_ratios(docs, fit_ratios(docs, trusted))
     words = F.col("_words")
-    counted = docs.withColumn("_words", split_words("text")).withColumn("_k", F.pmod(F.xxhash64("doc_id"), F.lit(1))).join(F.broadcast(ratios), F.col("_k") == F.col("k"))
-    scored = counted.withColumns(
+    counted = docs.withColumn("_words", split_words("text")).withColumns(
         {
             "n_words": F.size(words).cast("long"),
             "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
             "n_symbols": count_characters("text", "#*$%&|<>"),
             "n_dup_lines": repeated_lines("text"),
             "n_repeat_words": repeated_words(words),
-            "_sum": F.aggregate(ngram_buckets(words), F.lit(0.0), lambda total, b: total + F.col("ratios")[b]),
-            "_toxic": F.arrays_overlap(plain_words("text"), "toxic_words") if toxic else F.lit(False),
+            "_toxic": F.arrays_overlap(plain_words("text"), F.from_json(F.lit(json.dumps(toxic)), "array<string>")) if toxic else F.lit(False),
         }
     )
+    same = F.col("doc_id").eqNullSafe(F.col("_scored_id")) & (F.xxhash64("text") == F.col("_scored_text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    score = F.when(F.col("n_words") > 0, F.col("_sum") / (2 * F.col("n_words"))).otherwise(0.0)
+    score = F.coalesce("_mean", F.lit(0.0))
     score = F.when(F.col("_toxic"), F.least(score, F.lit(threshold - 1.0))).otherwise(score)
-    judged = scored.withColumns({"base_failed": failed, "score": score})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_words", "_k", "k", "ratios", "toxic_words", "_sum", "_toxic")
+    judged = counted.drop("_words").join(means, same, "left").withColumns({"base_failed": failed, "score": score})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_toxic", "_mean", "_scored_id", "_scored_text")

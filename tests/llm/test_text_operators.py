@@ -156,6 +156,22 @@ def test_quality_counts_and_verdict(spark, odd_docs, no_docs):
     assert quality.score_documents(no_docs, trusted).count() == 0
 
 
+def test_quality_scores_equal_counted_ratios(spark):
+    texts = ["The cat, the dog!", "a cat and a dog", "the bird **sang** to a cat", "", None]
+    split = ["the cat , the dog !", "a cat and a dog", "the bird ** sang ** to a cat", "", ""]
+    grams = [[*w, *zip(w, [*w[1:], None])] for w in (t.split() for t in split)]
+    seen, good = Counter(g for gs in [grams[0], *grams] for g in gs), Counter(grams[0] * 2 + grams[1])
+    share = good.total() / seen.total()
+    ratio = {g: np.log((good[g] + quality.PRIOR) / (n * share + quality.PRIOR)) for g, n in seen.items()}
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], DOCS)
+    trusted = spark.createDataFrame([(0,), (1,)], "doc_id long")
+    rows = quality.score_documents(docs, trusted).collect()
+    assert len(rows) == 6
+    for r in rows:
+        gs = grams[r["doc_id"]]
+        assert r["score"] == pytest.approx(np.mean([ratio[g] for g in gs]) if gs else 0.0)
+
+
 def test_long_texts_with_an_insult_are_dropped(spark):
     """The texts and the insult "grobnik" are made up for this test."""
     texts = [made_up(i, 300, "abcd") for i in range(80)]
