@@ -76,7 +76,8 @@ def mean_ratios(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     _scored_text is a hash of the text.  Rows that repeat a doc_id and text share one
     result; texts without words have none.
     """
-    grams = docs.select(F.col("doc_id").alias("_scored_id"), F.xxhash64("text").alias("_scored_text"), F.explode(ngram_buckets("text")).alias("bucket"))
+    texts = docs.select(F.col("doc_id").alias("_scored_id"), F.xxhash64("text").alias("_scored_text"), ngram_buckets("text").alias("buckets"))
+    grams = texts.select("_scored_id", "_scored_text", F.explode("buckets").alias("bucket"))
     return grams.join(F.broadcast(ratios), "bucket").groupBy("_scored_id", "_scored_text").agg(F.avg("ratio").alias("_mean"))
 
 
