@@ -97,7 +97,7 @@ def _candidate_pairs(lines: DataFrame, edits: int, least_length: int) -> DataFra
     """Pairs (a, b) of digests of different lines that share a segment or an anchor."""
     text, length = F.col("line"), F.col("length")
     long = CHARACTERS_PER_EDIT * (edits + 1)
-    compared = lines.select("digest", "line", F.char_length("line").alias("length")).filter(length >= max(least_length, edits + 1))
+    compared = lines.select("digest", "line", F.char_length("line").alias("length")).filter(length >= max(least_length - edits, edits + 1))
     keys = [(k, own) for own, found in ((True, posted_keys), (False, probed_keys)) for k in found(text, length, edits)]
     segments = F.inline(F.array(*[F.struct(k.alias("key"), F.lit(own).alias("own")) for k, own in keys]))
     short_entries = compared.filter(length < long).select("digest", "length", segments)
@@ -107,7 +107,8 @@ def _candidate_pairs(lines: DataFrame, edits: int, least_length: int) -> DataFra
     shared = entries.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low < high")
     met = saved(entries.join(saved(shared.select("key"), "shared-keys"), "key", "left_semi").distinct(), "shared-entries")
     others = met.select("key", F.col("digest").alias("other"), F.col("own").alias("other_own"), F.col("length").alias("other_length"))
-    near_length = F.abs(length - F.col("other_length")) <= edit_limit(F.greatest("length", "other_length"), edits)
+    longer = F.greatest("length", "other_length")
+    near_length = (longer >= least_length) & (F.abs(length - F.col("other_length")) <= edit_limit(longer, edits))
     pairs = met.filter("own").join(others, "key").filter("digest <> other AND (NOT other_own OR digest < other)").filter(near_length)
     return pairs.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
 
@@ -121,7 +122,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     ``docs`` has doc_id and text; lines rank by doc_id and place.  Returns
     doc_id, line_no (from 0), first_doc_id and first_line_no (the earliest
     counterpart), and distance.  Outer white space doesn't count; empty lines and
-    null texts have no part in it.  Lines under ``least_length`` characters only
+    null texts have no part in it.  Two lines under ``least_length`` characters only
     match exactly.  A row that repeats another one's doc_id and text isn't
     compared with it.
     """

@@ -9,12 +9,14 @@ in every task before it is shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from larder.llm.storage import saved
 
@@ -71,10 +73,35 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     return repeats.select("doc_id", "start", "length", F.col("first.doc_id").alias("first_doc_id"))
 
 
-def merged_spans(spans: DataFrame) -> DataFrame:
-    """Join overlapping and touching spans of each document; (doc_id, start, length)."""
-    order = Window.partitionBy("doc_id").orderBy("start", "length")
-    reach = F.max(F.col("start") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("_new", F.when(F.col("start") <= reach, 0).otherwise(1))
-    runs = opened.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("doc_id", "_run").agg(F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length")).drop("_run")
+def without_spans(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """A text without the given (start, length) spans, which may overlap.
+
+    A line that goes whole takes its line break with it.
+    """
+    kept, done = [], 0
+    for start, length in sorted(spans):
+        end = start + length
+        if text[end : end + 1] == "\n" and (start == 0 or text[start - 1] == "\n"):
+            end += 1
+        kept.append(text[done:start])
+        done = max(done, end)
+    return "".join(kept) + text[done:]
+
+
+@F.pandas_udf(StringType())
+def _cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+    return pd.Series([t if s is None else without_spans(t, zip(s.tolist(), n.tolist())) for t, s, n in zip(texts, starts, lengths)], dtype=object)
+
+
+def remove_repeated_units(docs: DataFrame) -> DataFrame:
+    """Documents without the units that an earlier place of the corpus already has.
+
+    All columns stay; text loses its repeated units, and ``removed`` lists them as
+    (start, length, first_doc_id) in order, with places in the original text.  It is
+    null where nothing was removed, and replaces a column of that name.  doc_id must
+    stand for one text; rows that repeat it with the same text are all cut alike.
+    """
+    unit = F.struct("start", "length", "first_doc_id")
+    lists = repeated_units(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set(unit)).alias("removed"))
+    cut = docs.drop("removed").join(lists, "doc_id", "left")
+    return cut.withColumn("text", _cut("text", "removed.start", "removed.length")).select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed"], "removed")

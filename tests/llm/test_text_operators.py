@@ -101,6 +101,37 @@ def test_later_units_are_removed(spark, odd_docs):
     assert [r["doc_id"] for r in unit_dedup.repeated_units(odd_docs).collect()] == [5]
 
 
+def test_texts_lose_their_repeated_units(spark, odd_docs, no_docs):
+    r = random.Random(8)
+    lines = [made_up(k, r.randint(1, 9)) + r.choice([".", "", " "]) for k in range(12)]
+    texts = ["\n".join(r.choice(["", *lines]) for _ in range(r.randint(1, 8))) for _ in range(25)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        parts, place, kept, removed = text.split("\n"), 0, [], []
+        for n, part in enumerate(parts):
+            unit = " ".join(part.lower().split())
+            if unit in seen:
+                removed.append((place, len(part)))
+                kept.append("")
+            else:
+                kept.append(part + "\n" * (n < len(parts) - 1))
+            seen.update({unit} - {""})
+            place += len(part) + 1
+        expected[i] = ("".join(kept), removed)
+    docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)], f"{DOCS}, start int, removed string")
+    rows = unit_dedup.remove_repeated_units(docs).collect()
+    assert {x["doc_id"]: (x["text"], [(s["start"], s["length"]) for s in x["removed"] or []]) for x in rows} == expected
+    assert all(x["start"] == x["doc_id"] for x in rows)
+    cut = {x["doc_id"]: x["text"] for x in unit_dedup.remove_repeated_units(odd_docs).collect()}
+    assert cut == {x["doc_id"]: "" if x["doc_id"] == 5 else x["text"] for x in odd_docs.collect()}
+    assert unit_dedup.remove_repeated_units(no_docs).count() == 0
+
+
+def test_overlapping_spans_are_cut_once():
+    assert unit_dedup.without_spans("abcdefgh", [(4, 2), (1, 4), (2, 1)]) == "agh"
+    assert unit_dedup.without_spans("ab\ncd\nef", [(3, 2)]) == "ab\nef"
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -124,6 +155,13 @@ def test_near_lines_match_brute_force(spark, edits):
     assert {x["doc_id"]: (x["first_doc_id"], x["distance"]) for x in found} == expected
 
 
+def test_a_line_of_the_least_length_meets_a_shorter_copy(spark):
+    line = "exactly twenty chars"
+    docs = spark.createDataFrame([(1, line), (2, line[:7] + line[8:]), (3, line[:-1] + "\n" + line[:-2])], DOCS)
+    found = {(r["doc_id"], r["line_no"], r["first_doc_id"], r["distance"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(2, 0, 1, 1), (3, 0, 1, 1)}
+
+
 def test_longer_lines_may_have_more_edits(spark):
     r = random.Random(3)
     lines, expected = [], {}
