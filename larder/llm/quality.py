@@ -53,32 +53,32 @@ def _bucket(h: Column) -> Column:
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Log-likelihood ratios of trusted text against the corpus: (bucket, ratio).
+    """Log-likelihood ratios of trusted text against the corpus, as one row.
 
     ``trusted`` lists doc_id of trusted documents; the first ``TRUSTED_LIMIT``
     in a hashed order are used.  The corpus counts cover every document.  Each ratio
     compares a bucket's trusted count with the one expected from its share of the
-    corpus, both raised by ``PRIOR`` so that rare n-grams weigh little.  There are at
-    most ``BUCKETS`` rows.
+    corpus, both raised by ``PRIOR`` so that rare n-grams weigh little.  Returns
+    ratios, an array of ``BUCKETS`` values.
     """
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     grams = marked.select("trusted", F.explode(ngram_buckets("text")).alias("bucket"))
     counts = saved(grams.groupBy("bucket").agg(F.count("*").alias("seen"), F.count("trusted").alias("good")), "ngram-counts")
-    share = counts.agg((F.sum("good") / F.sum("seen")).alias("share"))
+    share = counts.agg(F.coalesce(F.sum("good") / F.sum("seen"), F.lit(0.0)).alias("share"))
     ratio = F.log((F.col("good") + PRIOR) / (F.col("seen") * F.col("share") + PRIOR))
-    return counts.crossJoin(F.broadcast(share)).select("bucket", ratio.alias("ratio"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    ratios = every.join(counts, "bucket", "left").crossJoin(F.broadcast(share)).select(F.struct("bucket", F.coalesce(ratio, F.lit(0.0)).alias("ratio")).alias("entry"))
+    return saved(ratios.agg(F.array_sort(F.collect_list("entry"))["ratio"].alias("ratios")), "ngram-ratios")
 
 
-def mean_ratios(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Mean ratio of the n-grams of each text: (_scored_id, _scored_text, _mean).
+def mean_ratio(text: str, ratios: str) -> Column:
+    """Mean ratio of the n-grams of a text; 0 if it has none."""
+    def mean(buckets: Column, table: Column) -> Column:
+        return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + table[b]) / F.greatest(F.size(buckets), F.lit(1))
 
-    _scored_text is a hash of the text.  Rows that repeat a doc_id and text share one
-    result; texts without words have none.
-    """
-    texts = docs.select(F.col("doc_id").alias("_scored_id"), F.xxhash64("text").alias("_scored_text"), ngram_buckets("text").alias("buckets"))
-    grams = texts.select("_scored_id", "_scored_text", F.explode("buckets").alias("bucket"))
-    return grams.join(F.broadcast(ratios), "bucket").groupBy("_scored_id", "_scored_text").agg(F.avg("ratio").alias("_mean"))
+    together = F.array(F.struct(ngram_buckets(text).alias("buckets"), F.col(ratios).alias("table")))
+    return F.transform(together, lambda x: mean(x["buckets"], x["table"]))[0]
 
 
 def plain_words(text: str) -> Column:
@@ -161,13 +161,15 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     the base rule.  Without any trusted document all scores are 0 or less.  With
     ``labels`` (doc_id, toxic), a document with a word typical of toxic ones scores at
     least 1 below the threshold.  Columns named like an added one are replaced; those
-    named _words, _toxic, _mean, _scored_id or _scored_text are dropped.
+    named _words, _toxic, _ratios or _mean are dropped.
     """
     toxic = toxic_words(docs, labels) if labels is not None else []
-    docs = docs.drop("_words", "_toxic", "_mean", "_scored_id", "_scored_text")
-    means = mean_ratios(docs, fit_ratios(docs, trusted))
+    docs = docs.drop("_words", "_toxic", "_ratios", "_mean")
+    # Each task holds a scalar subquery's ratios once; a join would copy them into every row.
+    # Only _mean reads them, in the next step, so that Spark merges the two and stores no copy.
+    rated = docs.withColumn("_ratios", fit_ratios(docs, trusted).scalar()).withColumn("_mean", mean_ratio("text", "_ratios")).drop("_ratios")
     words = F.col("_words")
-    counted = docs.withColumn("_words", split_words("text")).withColumns(
+    counted = rated.withColumn("_words", split_words("text")).withColumns(
         {
             "n_words": F.size(words).cast("long"),
             "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
@@ -177,9 +179,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
             "_toxic": F.arrays_overlap(plain_words("text"), F.from_json(F.lit(json.dumps(toxic)), "array<string>")) if toxic else F.lit(False),
         }
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_scored_id")) & (F.xxhash64("text") == F.col("_scored_text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    score = F.coalesce("_mean", F.lit(0.0))
-    score = F.when(F.col("_toxic"), F.least(score, F.lit(threshold - 1.0))).otherwise(score)
-    judged = counted.drop("_words").join(means, same, "left").withColumns({"base_failed": failed, "score": score})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_toxic", "_mean", "_scored_id", "_scored_text")
+    score = F.when(F.col("_toxic"), F.least("_mean", F.lit(threshold - 1.0))).otherwise(F.col("_mean"))
+    judged = counted.withColumns({"base_failed": failed, "score": score})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("_words", "_toxic", "_mean")
