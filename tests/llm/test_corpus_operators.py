@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import functions as F
 
-from larder.llm import mixing, sharding, token_files
+from larder.llm import mixing, queries, sharding, token_files
 
 
 def mix(docs):
@@ -29,6 +29,14 @@ def test_mix_of_odd_tables(spark, odd_docs, no_docs):
     assert mix(no_docs.withColumn("words", F.lit(1).cast("long"))).count() == 0
 
 
+def test_mix_of_documents_without_characters(odd_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.mix_documents(odd_docs.sparkSession, scratch).collect()}
+    assert len(rows) == odd_docs.count()
+    assert (rows[0].taken, rows[1].taken, rows[2].taken) == (0, 0, 0)
+    assert sum(r.taken for r in rows.values()) == sum(r["size"] for r in rows.values()) == 5007
+
+
 def test_shards_have_equal_bytes_and_whole_groups(spark, odd_docs, no_docs):
     rows = [(i, f"text {i if i % 3 else 0} " * (1 + i % 9)) for i in range(3000)]
     placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5).toPandas()
