@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.missing import is_missing
 from larder.operators.ranking import running_totals
+from larder.session import materialised
 
 
 def group_medians(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -49,20 +50,26 @@ def predict_class(df: DataFrame, label: str, classes: list[str], product: str, e
     which any other ``product`` has a known class decides; without any, the most
     frequent class of all does.  No row learns from rows of its own product.  Ties go to
     the earlier class.
+
+    Products and evidence are compared by 64-bit hashes, and each step keeps only the
+    guess so far, so that little of a row has to move.  Rows are brought together by
+    product once.
     """
-    known = F.col(label).isin(classes)
+    keys = [f"_key{level}" for level in range(len(evidence) + 1)]
+    hashes = {key: F.xxhash64(column) for key, column in zip(keys, evidence)}
+    result = df.withColumns(hashes | {keys[-1]: F.lit(0), "_who": F.xxhash64(product), "_guess": F.lit(None).cast("int")})
+    known = result.filter(F.col(label).isin(classes))
     counts = [F.count_if(F.col(label) == c) for c in classes]
-    result, guesses = df, []
-    for level, column in enumerate([*evidence, None]):
-        key = F.struct(F.col(column)) if column else F.struct(F.lit(0))
-        rows = df.filter(known).select(key.alias("_key"), F.col(product).alias("_who"), label)
-        every = rows.groupBy("_key").agg(F.array(*counts).alias(f"_every{level}"))
-        own = rows.groupBy("_key", "_who").agg(F.array(*counts).alias(f"_own{level}"))
-        result = result.withColumn("_key", key).join(every if column else F.broadcast(every), "_key", "left")
-        same = (F.col("_key") == F.col("_other_key")) & F.col(product).eqNullSafe(F.col("_who"))
-        result = result.join(own.withColumnRenamed("_key", "_other_key"), same, "left").drop("_key", "_other_key", "_who")
-        nothing = F.array(*[F.lit(0).cast("long")] * len(classes))
-        others = F.zip_with(F.coalesce(f"_every{level}", nothing), F.coalesce(f"_own{level}", nothing), lambda a, b: a - b)
+    nothing = F.array(*[F.lit(0).cast("long")] * len(classes))
+    result = result.repartition("_who")
+    for key in keys:
+        # Stored first: Spark then knows how small it is and need not shuffle the rows to join it.
+        every = materialised(known.groupBy(key).agg(F.array(*counts).alias("_every")), "class-counts")
+        own = F.array(*[count.over(Window.partitionBy("_who", key)) for count in counts])
+        joined = result.withColumn("_own", own).join(every, key, "left")
+        others = F.zip_with(F.coalesce("_every", nothing), "_own", lambda a, b: a - b)
         most = F.array_max(others)
-        guesses.append(F.when(most > 0, F.element_at(F.array(*map(F.lit, classes)), F.array_position(others, most).cast("int"))))
-    return result.select(*df.columns, F.coalesce(*guesses, F.lit(classes[0])).alias("predicted"))
+        guess = F.when(most > 0, F.array_position(others, most).cast("int"))
+        result = joined.withColumn("_guess", F.coalesce("_guess", guess)).drop("_every", "_own", key)
+    predicted = F.element_at(F.array(*map(F.lit, classes)), F.coalesce("_guess", F.lit(1)))
+    return result.select(*df.columns, predicted.alias("predicted"))

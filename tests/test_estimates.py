@@ -1,5 +1,6 @@
 """Gaps filled from similar products, drift and label alignment, on made-up rows."""
 
+import re
 from itertools import permutations
 
 import pytest
@@ -30,6 +31,14 @@ def test_no_row_learns_from_its_own_product(spark):
     assert {r.predicted for r in predict_class(df.filter("grade IS NULL"), "grade", list("abcde"), "product", ["tags"]).collect()} == {"a"}
 
 
+def test_prediction_moves_hashes_instead_of_texts(spark):
+    df = spark.createDataFrame([("p1", "a", "t", "n")], "product string, grade string, tags string, name string")
+    predicted = predict_class(df, "grade", list("abcde"), "product", ["tags", "name"]).select("product", "predicted")
+    optimized = predicted._jdf.queryExecution().optimizedPlan().toString()
+    projections = [line for line in optimized.splitlines() if "Project [" in line]
+    assert projections and not any(re.search(r"(?<!xxhash64\()\b(tags|name)#", line) for line in projections)
+
+
 def test_drift_is_the_largest_gap_between_shares(spark):
     make = lambda *values: spark.createDataFrame([(float(v), 1.0) for v in values], "x double, y double")
     drift = lambda a, b: {r.feature: r.drift for r in feature_drift(a, b, ["x", "y"]).collect()}
